@@ -6,7 +6,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.operators import metrics as m
@@ -39,12 +39,16 @@ def late_arrivals(store: Store) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-@F.pandas_udf("string")
-def city_normal_form(city: pd.Series) -> pd.Series:
+def _normal_forms(city: pd.Series) -> pd.Series:
     """NFC, stripped of surrounding white space, lower case."""
     return city.map(lambda s: None if s is None else unicodedata.normalize("NFC", s).strip().lower())
 
 
+def city_normal_form(city: Column) -> Column:
+    """The normal form of a city name; Spark has no built-in Unicode normalisation."""
+    return F.pandas_udf(_normal_forms, "string")(city)
+
+
 def city_name_variants(store: Store) -> DataFrame:
     """Stored city values that share a normal form with another stored value.
 
@@ -57,7 +61,7 @@ def city_name_variants(store: Store) -> DataFrame:
         .groupBy("city")
         .agg(F.count_distinct("id").alias("customers"))
     )
-    normal = per_value.withColumn("normal_form", city_normal_form("city"))
+    normal = per_value.withColumn("normal_form", city_normal_form(F.col("city")))
     shared = normal.groupBy("normal_form").agg(F.count("*").alias("_values")).where(F.col("_values") > 1)
     return normal.join(shared.select("normal_form"), "normal_form").select(
         "city", "normal_form", F.col("customers").cast("bigint")

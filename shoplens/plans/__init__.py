@@ -8,5 +8,13 @@ from importlib import resources
 
 def reference_sql(name: str) -> str:
     """The plain SQL statement of what query ``name`` computes, for cross-checks
-    in another SQL engine over the same tables (registered under their names)."""
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    in another SQL engine over the same tables (registered under their names).
+
+    A statement may use another one as a subquery by writing ``{{other}}``.
+    """
+    text = resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    while "{{" in text:
+        start = text.index("{{")
+        end = text.index("}}", start)
+        text = text[:start] + reference_sql(text[start + 2 : end].strip()) + text[end + 2 :]
+    return text
