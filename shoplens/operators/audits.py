@@ -3,8 +3,6 @@ orders without lines and lines without a paid price."""
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,14 +37,18 @@ def late_arrivals(store: Store) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def _normal_forms(city: pd.Series) -> pd.Series:
-    """NFC, stripped of surrounding white space, lower case."""
-    return city.map(lambda s: None if s is None else unicodedata.normalize("NFC", s).strip().lower())
+def city_normal_form(city: Column) -> Column:
+    """The normal form of a city name: NFC, stripped of surrounding white space,
+    lower case.  Spark has no built-in Unicode normalisation, so this is a small
+    vectorised Python step; it is defined here so that it travels to the
+    workers with the task instead of being imported there."""
+
+    def normal_forms(values: pd.Series) -> pd.Series:
+        import unicodedata
 
+        return values.map(lambda s: None if s is None else unicodedata.normalize("NFC", s).strip().lower())
 
-def city_normal_form(city: Column) -> Column:
-    """The normal form of a city name; Spark has no built-in Unicode normalisation."""
-    return F.pandas_udf(_normal_forms, "string")(city)
+    return F.pandas_udf(normal_forms, "string")(city)
 
 
 def city_name_variants(store: Store) -> DataFrame:

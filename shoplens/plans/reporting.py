@@ -21,7 +21,7 @@ from shoplens.operators import metrics as m
 from shoplens.operators import reports as r
 from shoplens.operators.logs import REPORT_LOG_COLUMNS, new_report_rows
 from shoplens.plans.metrics import _days
-from shoplens.sources.sinks import read_parquet_or_empty, run_folder
+from shoplens.sources.sinks import read_parquet_or_empty, run_folder, write_partitioned
 from shoplens.sources.store import SCHEMAS, Store
 
 SUMMARY_COLUMNS = (
@@ -48,18 +48,13 @@ def store_reports(
     summary = r.with_label(m.weekly_summary(store, periods, as_of_end=as_of_end)).withColumn(
         "run_id", F.lit(run_id)
     )
-    summary.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("label").parquet(
-        f"{target}/summary"
-    )
+    write_partitioned(summary, f"{target}/summary", ("label",))
     written = spark.read.parquet(f"{target}/summary").join(
         periods.select("start_date", "end_date").distinct(), ["start_date", "end_date"], "left_semi"
     )
-    r.with_label(m.weekly_series(store, periods)).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("label").parquet(f"{target}/series")
-    r.with_label(m.city_stats(store, periods)).withColumn("run_id", F.lit(run_id)).write.mode(
-        "append"
-    ).partitionBy("label", "run_id").parquet(f"{target}/cities")
+    write_partitioned(r.with_label(m.weekly_series(store, periods)), f"{target}/series", ("label",))
+    cities = r.with_label(m.city_stats(store, periods)).withColumn("run_id", F.lit(run_id))
+    write_partitioned(cities, f"{target}/cities", ("label", "run_id"), mode="append")
     return written.select(*SUMMARY_COLUMNS)
 
 

@@ -33,7 +33,7 @@ from shoplens.operators import alerts as a
 from shoplens.operators import metrics as m
 from shoplens.plans.alerting import append_alerts
 from shoplens.plans.reporting import append_report_log, store_reports
-from shoplens.sources.sinks import read_parquet_or_empty
+from shoplens.sources.sinks import read_parquet_or_empty, write_partitioned
 from shoplens.sources.store import FACT_TABLES, SCHEMAS, Store
 
 ENVELOPE = (
@@ -125,12 +125,7 @@ class StreamStore:
         return self._facts({t: self.stored(t).where(keep) for t in FACT_TABLES})
 
     def _write(self, df: DataFrame, name: str, *partitions: str) -> None:
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partitions)
-            .parquet(self.path(name))
-        )
+        write_partitioned(df, self.path(name), partitions)
 
     # ------------------------------------------------------------------ one micro-batch
 
