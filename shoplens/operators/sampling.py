@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.hashing import uniform
 
+__all__ = ["assign_weighted", "sample_exact", "sample_fraction", "sample_per_group", "share", "uniform"]
+
 
 def assign_weighted(df: DataFrame, key: Column, labels: list[tuple[str, float]], seed: int = 42, purpose: str = "label") -> DataFrame:
     """Add ``label``: the first label whose cumulative normalised weight exceeds ``u``.
