@@ -226,6 +226,13 @@ def data_days(store: Store) -> DataFrame:
     return bounds.select(F.explode(day_sequence(F.col("start"), F.col("end"))).alias("date"))
 
 
+def fact_days(facts: DataFrame) -> DataFrame:
+    """The default days taken from ``daily_facts`` output, whose dates are
+    exactly the view and order dates: no second scan of the fact tables."""
+    bounds = facts.agg(F.min("date").alias("start"), F.max("date").alias("end"))
+    return bounds.select(F.explode(day_sequence(F.col("start"), F.col("end"))).alias("date"))
+
+
 def conversion_rate(orders: Column, views: Column) -> Column:
     """Orders per view in percent, as a double; 0 when there are no views."""
     return F.when(views > 0, orders.cast("double") / views.cast("double") * F.lit(100.0)).otherwise(
@@ -256,7 +263,9 @@ def daily_kpis(store: Store, days: DataFrame | None = None, grace: int | None =
     a conversion rate of 0).
     """
     facts = daily_facts(store, grace)
-    return kpis_for_days(data_days(store) if days is None else days, facts)
+    if days is None:
+        days = fact_days(facts if grace is None else daily_facts(store))
+    return kpis_for_days(days, facts)
 
 
 # --------------------------------------------------------------------------- weekly figures
