@@ -139,37 +139,55 @@ class StreamStore:
         spark = self.spark
         bid = F.lit(batch_id).cast("bigint")
         batch = self._stage(batch, "batch", batch_id)
-        earlier = self.store(before=batch_id)
         incoming = {t: _from_envelope(batch.where(F.col("table_name") == t), t).dropDuplicates() for t in FACT_TABLES}
-        new = {t: incoming[t].join(earlier[t].select("id"), "id", "left_anti") for t in FACT_TABLES}
-
-        # 1. store the batch's new rows by event date; lines take their order's date
+        batch_days = [
+            r["d"]
+            for r in batch.where(F.col("ts").isNotNull()).select(F.to_date("ts").alias("d")).distinct().collect()
+        ]
+
+        # 1. store the batch's new rows by event date; lines take their order's date.
+        # A repeated view or order has the same timestamp as its first copy, so
+        # only the stored partitions of the batch's own event dates (and the
+        # NULL-date one) are searched for copies.
+        new = {}
         for table in ("product_views", "shop_orders"):
-            dated = new[table].withColumn("event_date", F.to_date(TIMESTAMPS[table])).withColumn("batch_id", bid)
+            earlier = self.stored(table, before=batch_id).where(
+                F.col("event_date").isin(batch_days) | F.col("event_date").isNull()
+            )
+            dated = (
+                incoming[table]
+                .join(earlier.select("id"), "id", "left_anti")
+                .withColumn("event_date", F.to_date(TIMESTAMPS[table]))
+                .withColumn("batch_id", bid)
+            )
             self._write(dated, f"store/{table}", "event_date", "batch_id")
+            new[table] = self.stored(table).where(F.col("batch_id") == batch_id)
+        earlier_items = self.store(before=batch_id)["order_items"]
+        new_items = self._stage(incoming["order_items"].join(earlier_items.select("id"), "id", "left_anti"), "items", batch_id)
         order_dates = (
             self.stored("shop_orders")
             .where(F.col("event_date").isNotNull())
             .select(F.col("id").alias("order_id"), "event_date")
             .dropDuplicates(["order_id"])
         )
-        lines = new["order_items"].unionByName(self.undated_items(before=batch_id).drop("batch_id"))
+        lines = new_items.unionByName(self.undated_items(before=batch_id).drop("batch_id"))
         resolved = self._stage(lines.join(order_dates, "order_id").withColumn("batch_id", bid), "resolved", batch_id)
         item_cols = [c.split()[0] for c in SCHEMAS["order_items"].split(", ")]
         self._write(resolved.select(*item_cols, "event_date", "batch_id"), "store/order_items", "event_date", "batch_id")
-        waiting = new["order_items"].join(resolved.select("id"), "id", "left_anti").withColumn("batch_id", bid)
+        waiting = new_items.join(resolved.select("id"), "id", "left_anti").withColumn("batch_id", bid)
         self._write(waiting, "store/order_items_undated", "batch_id")
 
         # 2. recompute the KPI rows of touched days; add empty days of the range
         event_days = (
-            new["product_views"].select(F.to_date("view_timestamp").alias("date"))
-            .unionByName(new["shop_orders"].select(F.to_date("order_timestamp").alias("date")))
+            new["product_views"].select(F.col("event_date").alias("date"))
+            .unionByName(new["shop_orders"].select(F.col("event_date").alias("date")))
             .where(F.col("date").isNotNull())
         )
+        span = event_days.agg(F.min("date").alias("first"), F.max("date").alias("last")).first()
         progress = batch.agg(F.max("load_date").alias("max_load_date")).select(
             bid.alias("batch_id"), "max_load_date",
-            F.lit(event_days.agg(F.min("date")).first()[0]).cast("date").alias("first_date"),
-            F.lit(event_days.agg(F.max("date")).first()[0]).cast("date").alias("last_date"),
+            F.lit(span["first"]).cast("date").alias("first_date"),
+            F.lit(span["last"]).cast("date").alias("last_date"),
         )
         self._write(progress, "progress", "batch_id")
         seen = read_parquet_or_empty(spark, self.path("progress"), PROGRESS).agg(
