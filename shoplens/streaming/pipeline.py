@@ -82,6 +82,7 @@ class StreamStore:
         self.grace = grace
         self.epoch = epoch
         self.now = now or dt.datetime.now()
+        self._reads: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         return f"{self.target}/{name}"
@@ -91,13 +92,19 @@ class StreamStore:
     def stored(self, table: str, before: int | None = None) -> DataFrame:
         """Stored rows of a fact table with ``event_date`` and ``batch_id``."""
         cols = SCHEMAS[table] + ", event_date DATE, batch_id BIGINT"
-        rows = read_parquet_or_empty(self.spark, self.path(f"store/{table}"), cols)
+        key = f"store/{table}"
+        if key not in self._reads:
+            self._reads[key] = read_parquet_or_empty(self.spark, self.path(key), cols)
+        rows = self._reads[key]
         return rows if before is None else rows.where(F.col("batch_id") < before)
 
     def undated_items(self, before: int | None = None) -> DataFrame:
         """Lines stored before their order's date was known and still undated."""
         cols = SCHEMAS["order_items"] + ", batch_id BIGINT"
-        waiting = read_parquet_or_empty(self.spark, self.path("store/order_items_undated"), cols)
+        key = "store/order_items_undated"
+        if key not in self._reads:
+            self._reads[key] = read_parquet_or_empty(self.spark, self.path(key), cols)
+        waiting = self._reads[key]
         if before is not None:
             waiting = waiting.where(F.col("batch_id") < before)
         return waiting.join(self.stored("order_items", before).select("id"), "id", "left_anti")
@@ -126,6 +133,8 @@ class StreamStore:
 
     def _write(self, df: DataFrame, name: str, *partitions: str) -> None:
         write_partitioned(df, self.path(name), partitions)
+        # A table's file listing is read once and reused until the table changes.
+        self._reads.pop(name, None)
 
     # ------------------------------------------------------------------ one micro-batch
 
@@ -196,12 +205,18 @@ class StreamStore:
         if seen["first"] is None:
             return
         all_days = spark.range(1).select(F.explode(F.sequence(F.lit(seen["first"]), F.lit(seen["last"]))).alias("date"))
-        known = read_parquet_or_empty(spark, self.path("kpis"), "date DATE")
-        touched = event_days.unionByName(resolved.select(F.col("event_date").alias("date"))).distinct()
-        refresh = [r["date"] for r in touched.unionByName(all_days.join(known, "date", "left_anti")).distinct().collect()]
+        # The KPI table is partitioned by month: every month holding a touched
+        # day, or a day of the range not yet in the table, is recomputed whole.
+        known = read_parquet_or_empty(spark, self.path("kpis"), "date DATE, month DATE").select("date")
+        touched = event_days.unionByName(resolved.select(F.col("event_date").alias("date")))
+        stale = touched.unionByName(all_days.join(known, "date", "left_anti"))
+        months = {r["m"] for r in stale.select(F.trunc("date", "month").alias("m")).distinct().collect()}
+        calendar = (seen["first"] + dt.timedelta(days=k) for k in range((seen["last"] - seen["first"]).days + 1))
+        refresh = [day for day in calendar if day.replace(day=1) in months]
         if refresh:
-            days = spark.createDataFrame([(d,) for d in refresh], "date DATE")
-            self._write(m.kpis_for_days(days, m.daily_facts(self.store_for(refresh))), "kpis", "date")
+            days = spark.createDataFrame([(day,) for day in refresh], "date DATE")
+            kpis = m.kpis_for_days(days, m.daily_facts(self.store_for(refresh)))
+            self._write(kpis.withColumn("month", F.trunc("date", "month")), "kpis", "month")
 
         # 3. alert on days that have closed: a row loaded after the day plus grace
         max_load = seen["max_load"]
