@@ -280,11 +280,19 @@ def default_periods(store: Store) -> DataFrame:
 
 
 def _period_days(periods: DataFrame, back: int = 0) -> DataFrame:
-    """One row per period and date from ``start_date - back`` to ``end_date``."""
-    return periods.select(
-        "start_date",
-        "end_date",
-        F.explode(day_sequence(F.date_sub("start_date", back), F.col("end_date"))).alias("date"),
+    """One row per period and date from ``start_date - back`` to ``end_date``.
+
+    The result has at most ``7 + back`` rows per requested period, a bound
+    that does not grow with the fact tables, so it is broadcast: joining it
+    to activity or revenue never shuffles the facts by date, and a day that
+    holds a large share of all rows never lands in a single task.
+    """
+    return F.broadcast(
+        periods.select(
+            "start_date",
+            "end_date",
+            F.explode(day_sequence(F.date_sub("start_date", back), F.col("end_date"))).alias("date"),
+        )
     )
 
 
