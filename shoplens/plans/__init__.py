@@ -6,7 +6,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def sql_statement(name: str) -> str:
     """The plain SQL statement of what query ``name`` computes, for cross-checks
     in another SQL engine over the same tables (registered under their names).
 
@@ -16,5 +16,5 @@ def reference_sql(name: str) -> str:
     while "{{" in text:
         start = text.index("{{")
         end = text.index("}}", start)
-        text = text[:start] + reference_sql(text[start + 2 : end].strip()) + text[end + 2 :]
+        text = text[:start] + sql_statement(text[start + 2 : end].strip()) + text[end + 2 :]
     return text
