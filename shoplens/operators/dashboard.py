@@ -204,3 +204,40 @@ def revenue_by_city(store: Store, grains=GRAINS) -> DataFrame:
         .groupBy("grain", "period_start", "city")
         .agg(F.count("*").cast("bigint").alias("buyers"), F.sum("revenue").cast(MONEY).alias("revenue"))
     )
+
+
+def weekly_retention(store: Store) -> DataFrame:
+    """Per Monday week: active customers, how many are active again the next
+    week, and that share.  Every week from the first to the last activity week
+    is listed; the last week has no next week observed yet, so it retains 0.
+
+    Customers are reduced to one row per week before the self-join on
+    ``(customer_id, week)``, so a customer active every day is one row per week.
+    """
+    activity = m.all_activity(store)
+    spine = period_spine(_bounds(activity, "activity_date"), ("week",)).select(
+        F.col("period_start").alias("week_start")
+    )
+    weeks = (
+        activity.where(F.col("customer_id").isNotNull())
+        .select("customer_id", F.trunc("activity_date", "week").alias("week_start"))
+        .distinct()
+    )
+    again = weeks.select("customer_id", F.date_sub("week_start", 7).alias("week_start")).withColumn(
+        "_again", F.lit(1)
+    )
+    counts = (
+        weeks.join(again, ["customer_id", "week_start"], "left")
+        .groupBy("week_start")
+        .agg(F.count("*").alias("active_users"), F.count("_again").alias("retained"))
+    )
+    active = F.coalesce("active_users", F.lit(0)).cast("bigint")
+    retained = F.coalesce("retained", F.lit(0)).cast("bigint")
+    return spine.join(counts, "week_start", "left").select(
+        "week_start",
+        active.alias("active_users"),
+        retained.alias("retained"),
+        F.when(active > 0, retained.cast("double") / active.cast("double")).otherwise(F.lit(0.0)).alias(
+            "retention_rate"
+        ),
+    )

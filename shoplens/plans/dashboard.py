@@ -51,3 +51,8 @@ def product_popularity(spark: SparkSession, source: str, start=None, end=None) -
 def revenue_by_city(spark: SparkSession, source: str) -> DataFrame:
     """Distinct buyers and revenue per customer city for each day, week and month."""
     return d.revenue_by_city(Store.read(spark, source))
+
+
+def weekly_retention(spark: SparkSession, source: str) -> DataFrame:
+    """Per Monday week: active customers and the share active again the next week."""
+    return d.weekly_retention(Store.read(spark, source))

@@ -88,3 +88,18 @@ def test_daily_run_resumes_and_reruns_change_nothing(spark, data_dir, scratch):
     assert spark.read.parquet(f"{target}/runs").count() == len(loads)
     labels = [r["report_label"] for r in whole if r["report_label"]]
     assert all(lbl.endswith(str(r)) for lbl, r in zip(labels, [r["run_date"] for r in whole if r["report_label"]]))
+
+
+def test_gate_passes_a_clean_store_and_stops_a_broken_one(spark, data_dir, scratch):
+    from shoplens.plans.quality import StoreRuleViolation, gate
+
+    gate(spark, fixture_store(spark), os.path.join(scratch, "clean"))
+    broken = Store.read(spark, os.path.join(data_dir, "sf0.001"))
+    path = os.path.join(scratch, "broken")
+    try:
+        gate(spark, broken, path)
+    except StoreRuleViolation as err:
+        assert err.path == path
+        assert spark.read.parquet(path).count() > 0
+    else:
+        raise AssertionError("a store with broken rules passed the gate")
