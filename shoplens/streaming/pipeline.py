@@ -28,7 +28,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.functions.dates import EPOCH, closes_week
+from shoplens.functions.dates import EPOCH
 from shoplens.operators import alerts as a
 from shoplens.operators import metrics as m
 from shoplens.plans.alerting import append_alerts
@@ -192,11 +192,11 @@ class StreamStore:
             .unionByName(new["shop_orders"].select(F.col("event_date").alias("date")))
             .where(F.col("date").isNotNull())
         )
-        span = event_days.agg(F.min("date").alias("first"), F.max("date").alias("last")).first()
+        # Copies never widen the range, so the batch's own dates give the span.
         progress = batch.agg(F.max("load_date").alias("max_load_date")).select(
             bid.alias("batch_id"), "max_load_date",
-            F.lit(span["first"]).cast("date").alias("first_date"),
-            F.lit(span["last"]).cast("date").alias("last_date"),
+            F.lit(min(batch_days, default=None)).cast("date").alias("first_date"),
+            F.lit(max(batch_days, default=None)).cast("date").alias("last_date"),
         )
         self._write(progress, "progress", "batch_id")
         seen = read_parquet_or_empty(spark, self.path("progress"), PROGRESS).agg(
@@ -211,54 +211,51 @@ class StreamStore:
         touched = event_days.unionByName(resolved.select(F.col("event_date").alias("date")))
         stale = touched.unionByName(all_days.join(known, "date", "left_anti"))
         months = {r["m"] for r in stale.select(F.trunc("date", "month").alias("m")).distinct().collect()}
-        calendar = (seen["first"] + dt.timedelta(days=k) for k in range((seen["last"] - seen["first"]).days + 1))
+        calendar = [seen["first"] + dt.timedelta(days=k) for k in range((seen["last"] - seen["first"]).days + 1)]
         refresh = [day for day in calendar if day.replace(day=1) in months]
         if refresh:
             days = spark.createDataFrame([(day,) for day in refresh], "date DATE")
             kpis = m.kpis_for_days(days, m.daily_facts(self.store_for(refresh)))
             self._write(kpis.withColumn("month", F.trunc("date", "month")), "kpis", "month")
 
-        # 3. alert on days that have closed: a row loaded after the day plus grace
+        # 3. alert on days that have closed: a row loaded after the day plus grace.
+        # Only earlier batches' records count as done, so a replayed batch
+        # evaluates and records exactly what its first attempt did.
         max_load = seen["max_load"]
-        evaluated = read_parquet_or_empty(spark, self.path("alerted_days"), DAYS)
-        closed = self._stage(
-            all_days.where(F.date_add("date", self.grace) < F.lit(max_load))
-            .join(evaluated.select("date"), "date", "left_anti")
-            .withColumn("batch_id", bid),
-            "closed", batch_id,
-        )
-        closed_days = [r["date"] for r in closed.select("date").collect()]
+        done_days = {
+            r["date"]
+            for r in read_parquet_or_empty(spark, self.path("alerted_days"), DAYS)
+            .where(F.col("batch_id") < batch_id).select("date").collect()
+        }
+        closed_days = [
+            day for day in calendar if day + dt.timedelta(days=self.grace) < max_load and day not in done_days
+        ]
+        closed = spark.createDataFrame([(day, batch_id) for day in closed_days], DAYS)
         if closed_days:
             kpis = m.kpis_for_days(closed.select("date"), m.daily_facts(self.store_for(closed_days), grace=self.grace))
             fired = self._stage(a.evaluate_alerts(kpis), "alerts", batch_id)
             append_alerts(spark, fired, self.path("alert_logs"), self.now)
             a.alert_digest(fired).write.mode("append").parquet(self.path("digests"))
-        self._write(closed, "alerted_days", "batch_id")
+            self._write(closed, "alerted_days", "batch_id")
 
         # 4. weekly reports of weeks whose Sunday is before the newest load date
-        last_sunday = max_load - dt.timedelta(days=1)
-        if last_sunday < self.epoch + dt.timedelta(days=6):
-            return
-        reported = read_parquet_or_empty(spark, self.path("reported_weeks"), WEEKS)
-        sundays = spark.range(1).select(
-            F.explode(F.sequence(F.lit(self.epoch + dt.timedelta(days=6)), F.lit(last_sunday), F.expr("INTERVAL 7 DAYS"))).alias("end_date")
-        )
-        weeks = self._stage(
-            sundays.where(closes_week(F.col("end_date"), self.epoch))
-            .select(F.date_sub("end_date", 6).alias("start_date"), "end_date")
-            .join(reported.select("start_date", "end_date"), ["start_date", "end_date"], "left_anti")
-            .withColumn("batch_id", bid),
-            "weeks", batch_id,
-        )
-        ends = [r["end_date"] for r in weeks.select("end_date").collect()]
+        first_sunday = self.epoch + dt.timedelta(days=6)
+        sundays = [first_sunday + dt.timedelta(days=7 * k) for k in range(max(0, (max_load - first_sunday).days + 6) // 7)]
+        done_weeks = {
+            r["end_date"]
+            for r in read_parquet_or_empty(spark, self.path("reported_weeks"), WEEKS)
+            .where(F.col("batch_id") < batch_id).select("end_date").collect()
+        }
+        ends = [e for e in sundays if e < max_load and e not in done_weeks]
         if ends:
+            weeks = spark.createDataFrame([(e - dt.timedelta(days=6), e, batch_id) for e in ends], WEEKS)
             span = sorted({e - dt.timedelta(days=k) for e in ends for k in range(14)})
             store = self.store_for(span)
             periods = weeks.select("start_date", "end_date")
             store_reports(spark, store, periods, self.path("reports"), as_of_end=True)
             empty_log = store.replace(report_logs=store.empty("report_logs"))
             append_report_log(spark, empty_log, periods, self.path("report_logs"), self.path("reports"), self.now)
-        self._write(weeks, "reported_weeks", "batch_id")
+            self._write(weeks, "reported_weeks", "batch_id")
 
 
 def fact_streams(spark: SparkSession, landing: str) -> DataFrame:
