@@ -20,7 +20,7 @@ def approx_active_users(spark: SparkSession, source: str, rsd: float = 0.01) ->
 
 def rolling_active_users(spark: SparkSession, source: str) -> DataFrame:
     """Per day: DAU and distinct customers active over the trailing 7 and 30 days."""
-    return d.rolling_active_users(Store.read(spark, source))
+    return d.rolling_active_users(Store.read(spark, source)).orderBy("date")
 
 
 def sales_trend(spark: SparkSession, source: str) -> DataFrame:

@@ -44,7 +44,7 @@ def order_lines(spark: SparkSession, source: str, price: str = "catalog") -> Dat
 
 def daily_kpis(spark: SparkSession, source: str, days=None) -> DataFrame:
     """DAU, views, orders, conversion rate and revenue for every day of the range."""
-    return m.daily_kpis(Store.read(spark, source), _days(spark, days))
+    return m.daily_kpis(Store.read(spark, source), _days(spark, days)).orderBy("date")
 
 
 def weekly_summary(spark: SparkSession, source: str, periods=None) -> DataFrame:
@@ -54,12 +54,15 @@ def weekly_summary(spark: SparkSession, source: str, periods=None) -> DataFrame:
 
 def weekly_series(spark: SparkSession, source: str, periods=None) -> DataFrame:
     """Zero-filled daily orders, revenue and DAU behind the weekly report charts."""
-    return m.weekly_series(Store.read(spark, source), _periods(spark, periods))
+    series = m.weekly_series(Store.read(spark, source), _periods(spark, periods))
+    return series.orderBy("start_date", "end_date", "date")
 
 
 def city_stats(spark: SparkSession, source: str, periods=None) -> DataFrame:
     """Distinct buyers and revenue per period and customer city."""
-    return m.city_stats(Store.read(spark, source), _periods(spark, periods))
+    cities = m.city_stats(Store.read(spark, source), _periods(spark, periods))
+    # Cities by revenue, largest first; the city name settles ties.
+    return cities.orderBy("start_date", "end_date", F.desc_nulls_last("revenue"), "city")
 
 
 def late_row_restatements(spark: SparkSession, source: str) -> DataFrame:

@@ -148,7 +148,7 @@ def write_report_log(
 
 def report_catalog(spark: SparkSession, source: str) -> DataFrame:
     """Every reported period with its files and last generation time, from the report log."""
-    return r.report_catalog(Store.read(spark, source)["report_logs"])
+    return r.report_catalog(Store.read(spark, source)["report_logs"]).orderBy("start_date", "end_date")
 
 
 def due_report_periods(spark: SparkSession, source: str, epoch=EPOCH, through=None) -> DataFrame:
