@@ -1,0 +1 @@
+"""Column helpers: calendars, seeded hash numbers and number formatting."""

@@ -1,0 +1 @@
+"""Table schemas, the store reader and write helpers."""

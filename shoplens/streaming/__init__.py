@@ -1,0 +1 @@
+"""The streaming pipeline that keeps the store, KPIs, alerts and reports current."""
