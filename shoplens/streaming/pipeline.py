@@ -173,13 +173,15 @@ class StreamStore:
             new[table] = self.stored(table).where(F.col("batch_id") == batch_id)
         earlier_items = self.store(before=batch_id)["order_items"]
         new_items = self._stage(incoming["order_items"].join(earlier_items.select("id"), "id", "left_anti"), "items", batch_id)
+        lines = new_items.unionByName(self.undated_items(before=batch_id).drop("batch_id"))
+        # Only the orders these lines refer to are de-duplicated and joined.
         order_dates = (
             self.stored("shop_orders")
             .where(F.col("event_date").isNotNull())
             .select(F.col("id").alias("order_id"), "event_date")
+            .join(lines.select("order_id").distinct(), "order_id", "left_semi")
             .dropDuplicates(["order_id"])
         )
-        lines = new_items.unionByName(self.undated_items(before=batch_id).drop("batch_id"))
         resolved = self._stage(lines.join(order_dates, "order_id").withColumn("batch_id", bid), "resolved", batch_id)
         item_cols = [c.split()[0] for c in SCHEMAS["order_items"].split(", ")]
         self._write(resolved.select(*item_cols, "event_date", "batch_id"), "store/order_items", "event_date", "batch_id")
