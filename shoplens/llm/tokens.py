@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import struct
 from functools import lru_cache
+from unicodedata import normalize
 
 from tokenizers import Tokenizer
 
@@ -17,6 +18,13 @@ from tokenizers import Tokenizer
 SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
 
 
+def byte_letters() -> dict[int, int]:
+    """How byte-level vocabularies spell bytes: printable ones as themselves, the others from U+0100 on."""
+    plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in plain]
+    return {b: 256 + i for i, b in enumerate(others)}
+
+
 def tokenizer_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -32,19 +40,25 @@ class WordIds(dict):
     def __init__(self, path: str, limit: int = 400_000):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.limit = limit
+        self.letters = byte_letters()
+        self.marks = {m: self.whole(m) for m in ".,"}
 
     def whole(self, text: str) -> bytes:
         return pack_ids(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def __missing__(self, word: str) -> bytes:
-        stem = word.rstrip(".,")
-        if stem.isascii() and stem.isalpha():  # one run of letters, then one run of marks
-            ids = pack_ids([t.id for t in self.tokenizer.model.tokenize(stem.lower())])
-            if len(stem) < len(word):
-                ids += self.whole(word[len(stem) :])
-        else:
+        stem = word[:-1] if word[-1] in self.marks else word
+        if not stem.isalpha() or "Σ" in word or "İ" in word:  # the two letters that Python lowers in its own way
             ids = self.whole(word)
+        elif stem is not word:  # a run of letters and one mark are tokenized apart
+            ids = self[stem] + self.marks[word[-1]]
+        elif word.isascii():
+            ids = pack_ids([t.id for t in self.model.tokenize(word.lower())])
+        else:
+            spelled = normalize("NFC", word).lower().encode().decode("latin-1").translate(self.letters)
+            ids = pack_ids([t.id for t in self.model.tokenize(spelled)])
         if len(word) <= 64:
             if len(self) >= self.limit:
                 self.clear()
