@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import packing, token_store
+from shoplens.llm import mixing, packing, token_store
 from shoplens.llm.staging import table
 from shoplens.llm.tokens import tokenizer_file
 from shoplens.sources.sinks import run_folder
@@ -23,3 +23,9 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     pieces = packing.token_pieces(table(spark, folder, "documents"), tokenizer_file(), end_id=1)
     pieces = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return packing.pack(pieces).select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix of the sources by weights 1, 2, 3 takes."""
+    docs = table(spark, folder, "documents").select("doc_id", "source", mixing.word_count("text").alias("size"))
+    return mixing.mix(docs)[0].select("doc_id", "size", "source_size", "target", "taken")
