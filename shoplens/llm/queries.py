@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import language, mixing, packing, token_store, toxicity
+from shoplens.llm import language, mixing, nearest_neighbours, packing, secret_scan, sharding, token_store, topk_search, toxicity
 from shoplens.llm.staging import table
 from shoplens.llm.tokens import piece_file, tokenizer_file
 from shoplens.sources.sinks import run_folder
@@ -47,3 +47,27 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of the sources by weights 1, 2, 3 takes."""
     docs = table(spark, folder, "documents").select("doc_id", "source", mixing.word_count("text").alias("size"))
     return mixing.mix(docs)[0].select("doc_id", "size", "source_size", "target", "taken")
+
+
+def highest_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 highest inner products among all vectors for every twentieth of them."""
+    return topk_search.search(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 nearest vectors found for every hundredth of them."""
+    return nearest_neighbours.search(table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with the one of 256 shards that each belongs to."""
+    return sharding.place(table(spark, folder, "documents"), "doc_id", [f"shard-{i:03}" for i in range(256)])
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """How many secrets of each kind a document holds, and where."""
+    found = secret_scan.scan(table(spark, folder, "documents").select("doc_id", "text"))
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    base = F.filter("secrets", lambda s: s["kind"] != "literal")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
