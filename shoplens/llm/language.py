@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.staging import bounded_sample
+from shoplens.llm.texts import add_from_texts
 
 WORD = re.compile(r"[^\W\d_]+")
 START = "▁"
@@ -166,19 +167,18 @@ def fit(docs: DataFrame, vocabulary_file: str, sample_docs: int = 3000) -> tuple
 def predict(docs: DataFrame, model: tuple[list[str], dict[str, int], np.ndarray]) -> DataFrame:
     """``docs`` without their text, with ``lang_pred`` and ``score``, the language's share of all languages' probability."""
     languages, pieces, table = model
-    keep = [c for c in docs.columns if c != "text"]
 
-    def tell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def prepare():
         scorer = PieceModel(pieces, table)
-        for batch in batches:
-            for at in range(0, batch.num_rows, 200):
-                part = batch.slice(at, 200)
-                names, shares = [], []
-                for found in scorer.text_scores(part.column("text").to_pylist()) if languages else [None] * part.num_rows:
-                    best = None if found is None else int(found.argmax())
-                    names.append("und" if best is None else languages[best])
-                    shares.append(0.0 if best is None else float(1 / np.exp(found - found[best]).sum()))
-                yield pa.RecordBatch.from_arrays([*[part.column(c) for c in keep], pa.array(names, pa.string()), pa.array(shares, pa.float64())], [*keep, "lang_pred", "score"])
-
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name in keep]
-    return docs.select(*keep, "text").mapInArrow(tell, ", ".join([*fields, "lang_pred string", "score double"]))
+
+        def tell(texts: list[str | None]) -> list[pa.Array]:
+            names, shares = [], []
+            for found in scorer.text_scores(texts) if languages else [None] * len(texts):
+                best = None if found is None else int(found.argmax())
+                names.append("und" if best is None else languages[best])
+                shares.append(0.0 if best is None else float(1 / np.exp(found - found[best]).sum()))
+            return [pa.array(names, pa.string()), pa.array(shares, pa.float64())]
+
+        return tell
+
+    return add_from_texts(docs, prepare, {"lang_pred": "string", "score": "double"})

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import language, mixing, nearest_neighbours, packing, secret_scan, sharding, token_store, topk_search, toxicity
+from shoplens.llm import language, mixing, near_duplicates, nearest_neighbours, packing, secret_scan, sharding, token_store, topk_search, toxicity
 from shoplens.llm.staging import table
 from shoplens.llm.tokens import piece_file, tokenizer_file
 from shoplens.sources.sinks import run_folder
@@ -71,3 +71,8 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     base = F.filter("secrets", lambda s: s["kind"] != "literal")
     return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+
+
+def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents grouped by at least 85 % of shared three-word shingles."""
+    return near_duplicates.near_duplicates(table(spark, folder, "documents"), words=3, least_percent=85)

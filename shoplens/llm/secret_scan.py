@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.llm.texts import add_from_texts
+
 KINDS = ("assign", "access", "hex", "literal")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
@@ -102,33 +104,28 @@ def find_spans(text: str | None) -> list[tuple[int, int, str, int]]:
 
 def scan(docs: DataFrame) -> DataFrame:
     """``docs`` without their text, with ``secrets``: the spans in code points, ends exclusive."""
-    keep = [c for c in docs.columns if c not in ("text", "secrets")]
     kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string()), ("value", pa.int32())]))
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [[dict(zip(("start", "end", "kind", "value"), s, strict=True)) for s in find_spans(t.as_py())] for t in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in keep], pa.array(found, kind)], [*keep, "secrets"])
+    def find(texts: list[str | None]) -> list[pa.Array]:
+        return [pa.array([[dict(zip(("start", "end", "kind", "value"), s, strict=True)) for s in find_spans(t)] for t in texts], kind)]
 
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name in keep]
-    return docs.select(*keep, "text").mapInArrow(find, ", ".join([*fields, "secrets array<struct<start: int, end: int, kind: string, value: int>>"]))
+    return add_from_texts(docs, lambda: find, {"secrets": "array<struct<start: int, end: int, kind: string, value: int>>"})
 
 
 def redact(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     """``docs`` with every secret's value replaced by ``mark``; texts without secrets stay as they are."""
 
-    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = []
-            for text in batch.column("text").to_pylist():
-                kept, at = [], 0
-                for start, end in sorted((s[3], s[1]) for s in find_spans(text)):
-                    if start >= at:
-                        kept += [text[at:start], mark]
-                    at = max(at, end)
-                texts.append("".join([*kept, text[at:]]) if kept else text)
-            place = batch.schema.get_field_index("text")
-            yield batch.set_column(place, "text", pa.array(texts, pa.string()))
-
-    cleaned = docs.mapInArrow(clean, docs.schema)
-    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else cleaned
+    def clean(texts: list[str | None]) -> list[pa.Array]:
+        return [pa.array([without_secrets(t, mark) for t in texts], pa.string())]
+
+    cleaned = add_from_texts(docs, lambda: clean, {"text": "string"}).select(*docs.columns)
+    return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
+
+
+def without_secrets(text: str | None, mark: str) -> str | None:
+    kept, at = [], 0
+    for start, end in sorted((s[3], s[1]) for s in find_spans(text)):
+        if start >= at:
+            kept += [text[at:start], mark]
+        at = max(at, end)
+    return "".join([*kept, text[at:]]) if kept else text

@@ -39,8 +39,8 @@ def lookup_table(shards: list[str], slots: int = 65_537) -> list[int]:
 
 
 def place(docs: DataFrame, key: str, shards: list[str], slots: int = 65_537) -> DataFrame:
-    """``docs`` with ``shard``, the name of the shard that ``key`` belongs to."""
+    """``docs`` with ``shard``, the name of the shard that ``key`` belongs to, in place of any such column."""
     spark: SparkSession = docs.sparkSession
     table = spark.createDataFrame([(i, shards[s]) for i, s in enumerate(lookup_table(shards, slots))], "_slot long, shard string")
-    slot = F.pmod(F.xxhash64(key), F.lit(slots))
-    return docs.withColumn("_slot", slot).join(F.broadcast(table), "_slot").select(*[docs[c] for c in docs.columns], "shard")
+    rows = docs.select(F.struct(*[c for c in docs.columns if c != "shard"]).alias("_row"), F.pmod(F.xxhash64(key), F.lit(slots)).alias("_slot"))
+    return rows.join(F.broadcast(table), "_slot").select("_row.*", "shard")

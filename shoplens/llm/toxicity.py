@@ -23,13 +23,13 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.staging import bounded_sample, hash_share, staged
+from shoplens.llm.texts import add_from_texts
 
 FEATURES = ["lexicon_rate", "lexicon_hits", "lexicon_kinds", "near_you", "capitals", "exclaiming", "punctuation", "obfuscated", "length"]
 #: Second-person words of the common languages.
@@ -77,20 +77,16 @@ def learn_lexicon(texts: DataFrame, toxic: int, clean: int, least_share: float =
 
 
 def with_features(docs: DataFrame, lexicon: list[str]) -> DataFrame:
-    """``docs`` without their text but with a column for each of ``FEATURES``."""
-    keep = [c for c in docs.columns if c != "text"]
+    """``docs`` without their text but with ``_features``, in the order of ``FEATURES``."""
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def prepare():
         finder = ahocorasick.Automaton()
         for stem in lexicon:
             finder.add_word(stem, stem)
         finder.make_automaton()
-        for batch in batches:
-            rows = np.array([text_features(t.as_py() or "", finder) for t in batch.column("text")]).reshape(-1, len(FEATURES))
-            yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in keep], *map(pa.array, rows.T.copy())], [*keep, *FEATURES])
+        return lambda texts: [pa.array([text_features(t or "", finder) for t in texts], pa.list_(pa.float64()))]
 
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name in keep] + [f"{f} double" for f in FEATURES]
-    return docs.select(*keep, "text").mapInArrow(measure, ", ".join(fields))
+    return add_from_texts(docs, prepare, {"_features": "array<double>"}).withColumn("_features", array_to_vector("_features"))
 
 
 def text_features(text: str, finder: ahocorasick.Automaton) -> list[float]:
@@ -125,11 +121,11 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 12_000, rounds: i
     part = hash_share(F.lit("part"), "doc_id")
     for_words, for_trees = texts.filter(part < 0.5), texts.filter(part >= 0.5)
     lexicon = learn_lexicon(for_words, toxic // 2, clean // 2)
-    measured = staged(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(with_features(for_trees, lexicon)).select("doc_id", "toxic", "features"), "toxicity")
+    measured = staged(with_features(for_trees, lexicon), "toxicity")
     grown, left_out = measured.filter(part < 0.75).coalesce(4), measured.filter(part >= 0.75).coalesce(4)
     if grown.select("toxic").distinct().count() < 2:
         return ToxicityModel(lexicon, None, None, base_rate)
-    trees = GBTClassifier(labelCol="toxic", maxIter=rounds, maxDepth=depth, stepSize=0.3, seed=1).fit(grown)
+    trees = GBTClassifier(featuresCol="_features", labelCol="toxic", maxIter=rounds, maxDepth=depth, stepSize=0.3, seed=1).fit(grown)
     raw = trees.transform(left_out).select(F.col("toxic").cast("double").alias("label"), vector_to_array("probability")[1].alias("features"))
     calibration = IsotonicRegression().fit(raw) if raw.head(1) else None
     return ToxicityModel(lexicon, trees, calibration, base_rate)
@@ -137,13 +133,14 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 12_000, rounds: i
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``docs`` without their text, with ``score``: the probability from 0 to 1 that a text is toxic."""
-    keep = [c for c in docs.columns if c != "text"]
+    keep = [c for c in docs.columns if c not in ("text", "score")]
     if model.trees is None:
         return docs.select(*keep, F.lit(model.base_rate).alias("score"))
-    scored = model.trees.transform(VectorAssembler(inputCols=FEATURES, outputCol="_features").transform(with_features(docs, model.lexicon)).withColumnRenamed("_features", "features"))
-    scored = scored.select(*keep, vector_to_array("probability")[1].alias("_raw"))
-    if model.calibration is None:
-        return scored.withColumnRenamed("_raw", "score")
-    calibrated = model.calibration.setFeaturesCol("_raw").setPredictionCol("_calibrated").transform(scored)
-    # A thousandth of the raw score keeps the order of texts that share a calibrated step.
-    return calibrated.select(*keep, ((F.col("_calibrated") + 0.001 * F.col("_raw")) / 1.001).alias("score"))
+    rows = docs.select(F.struct(*keep).alias("_row"), "text")
+    raw = vector_to_array("probability")[1].alias("_raw")
+    scored = model.trees.transform(with_features(rows, model.lexicon)).select("_row", raw)
+    if model.calibration is not None:
+        calibrated = model.calibration.setFeaturesCol("_raw").setPredictionCol("_calibrated").transform(scored)
+        # A thousandth of the raw score keeps the order of texts that share a calibrated step.
+        scored = calibrated.select("_row", ((F.col("_calibrated") + 0.001 * F.col("_raw")) / 1.001).alias("_raw"))
+    return scored.select(*[F.col("_row")[c].alias(c) for c in keep], F.col("_raw").alias("score"))
