@@ -5,9 +5,9 @@ SuperMinHash gives each set a signature: every shingle deals its ranks over the
 slots by a random permutation of its own, and the dealing stops as soon as no
 later rank can win a slot.  Classes whose signatures agree in a whole band are
 candidates.  Connected candidates come together in one task, or in several if
-they are many, where pairs are confirmed on full sets and joined by union-find;
-a pair that is joined already needs no look, so a large group of copies costs
-few comparisons.  No step lists all pairs of a group.
+they are many.  There, each text counts the shingles it shares with the others
+on full sets, and linked groups are joined at once.  Only a text's group leaves
+the task, never a list of pairs.
 
 Words are runs of anything but ASCII white space, with A-Z in lower case.  A
 text with fewer words than a shingle is one shingle; a text without words, or
@@ -147,61 +147,23 @@ def components(edges: DataFrame) -> DataFrame:
 def joined(ids: np.ndarray, texts: list[str], words: int, least_percent: int) -> np.ndarray:
     """For each of these texts the smallest id that confirmed links lead to."""
     sets = [shingles(t, words) for t in texts]
-    slots = np.array([signature(s) for s in sets])
-    short, buckets = (slots & np.uint64(0xFFFF)).astype("uint16"), {}
-    for i, row in enumerate(slots):
-        for key in band_keys(row):
-            buckets.setdefault(int(key), []).append(i)
-    share = least_percent / 100
-    # Pairs at the least similarity agree in fewer slots than this less than once in a million times.
-    agreeing = SLOTS * (share - 5 * np.sqrt(share * (1 - share) / SLOTS))
-    parent, apart = list(range(len(ids))), set()
-
-    def root(i: int) -> int:
-        while parent[i] != i:
-            parent[i] = i = parent[parent[i]]
-        return i
-
-    def linked(i: int, j: int) -> bool:
-        a, b = sets[i], sets[j]
-        if 100 * min(len(a), len(b)) < least_percent * max(len(a), len(b)) or (i, j) in apart:
-            return False
-        both = len(np.intersect1d(a, b, assume_unique=True))
-        if 100 * both >= least_percent * (len(a) + len(b) - both):
-            return True
-        apart.add((i, j))
-        return False
-
-    def meets(i: int, group: list[int]) -> bool:
-        if root(i) == root(group[0]) or any(linked(i, j) for j in group[:2]):
-            return True
-        others = np.array(group[2:], "int64")
-        alike = (short[others] == short[i]).sum(1)
-        near = np.flatnonzero(alike >= agreeing)
-        return any(linked(i, int(j)) for j in others[near[np.argsort(-alike[near])]])
-
-    for bucket in buckets.values():
-        groups: list[list[int]] = []
-        for i in bucket if len(bucket) > 1 else ():
-            own, others = None, []
-            for group in groups:
-                if not meets(i, group):
-                    others.append(group)
-                    continue
-                parent[root(i)] = root(group[0])
-                if own is None:
-                    own = group
-                else:
-                    own += group
-            if own is None:
-                own = []
-            own.append(i)
-            groups = [own, *others]
-    roots = np.array([root(i) for i in range(len(ids))])
-    return pd.Series(ids).groupby(roots).transform("min").to_numpy()
-
-
-def near_duplicates(docs: DataFrame, words: int = 5, least_percent: int = 80, task_docs: int = 4000, task_chars: int = 32_000_000) -> DataFrame:
+    sizes = np.array([len(s) for s in sets])
+    shingle = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    # Which texts hold a shingle: those from ``begin`` of it to that of the next.
+    holders = np.repeat(np.arange(len(ids)), sizes)[np.argsort(shingle, kind="stable")]
+    begin = np.concatenate([[0], np.cumsum(np.bincount(shingle))])
+    group, at = np.arange(len(ids)), 0
+    for i, size in enumerate(sizes):
+        own = shingle[at : at + size]
+        at += size
+        shared = np.bincount(np.concatenate([holders[begin[s] : begin[s + 1]] for s in own]), minlength=len(ids))
+        linked = np.unique(group[100 * shared >= least_percent * (sizes + size - shared)])
+        if len(linked) > 1:
+            group[np.isin(group, linked)] = linked[0]
+    return pd.Series(ids).groupby(group).transform("min").to_numpy()
+
+
+def near_duplicates(docs: DataFrame, words: int = 5, least_percent: int = 80, task_docs: int = 1000, task_chars: int = 32_000_000) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` (whether it is its component's smallest) for each row.
 
     Documents are linked if 100 * intersection >= ``least_percent`` * union of their sets of ``words``-word shingles.
