@@ -8,7 +8,6 @@ in the same run.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -16,28 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
-
-    On a cluster this setting must name storage every executor can reach.  A
-    local session without it gets a fresh folder of its own, for development.
-    """
+    """The folder named by ``spark.checkpoint.dir``, on storage that every executor can reach."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the whole cluster")
-        root = tempfile.mkdtemp(prefix="shoplens-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        raise ValueError("set spark.checkpoint.dir, when the session is built, to a folder that the whole cluster shares")
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Point ``SparkContext.setCheckpointDir`` at the shared folder and return it."""
-    root = shared_root(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(f"{root}/rdd")
-    return root
-
-
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder below the shared root for one run of a job."""
     return f"{shared_root(spark)}/shoplens/{purpose}-{uuid.uuid4().hex}"
