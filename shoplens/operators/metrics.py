@@ -215,17 +215,6 @@ def daily_facts(store: Store, grace: int | None = None) -> DataFrame:
     )
 
 
-def data_days(store: Store) -> DataFrame:
-    """Every date from the first to the last view or order date (the default days)."""
-    bounds = (
-        view_events(store)
-        .select("date")
-        .unionByName(order_events(store).select("date"))
-        .agg(F.min("date").alias("start"), F.max("date").alias("end"))
-    )
-    return bounds.select(F.explode(day_sequence(F.col("start"), F.col("end"))).alias("date"))
-
-
 def fact_days(facts: DataFrame) -> DataFrame:
     """The default days taken from ``daily_facts`` output, whose dates are
     exactly the view and order dates: no second scan of the fact tables."""
@@ -358,14 +347,32 @@ def weekly_summary(store: Store, periods: DataFrame | None = None, as_of_end: bo
     )
 
 
-def weekly_series(store: Store, periods: DataFrame | None = None, facts: DataFrame | None = None) -> DataFrame:
-    """Seven rows per period, one per date: orders, revenue and DAU, zero-filled."""
+def _facts_by_day_and_load(store: Store) -> DataFrame:
+    """Orders, DAU and revenue per day, split by the load date that made them known."""
+    orders = order_events(store).groupBy("date", F.col("load_date").alias("known")).agg(F.count_distinct("id").alias("orders"))
+    active = activity_loads(store).where(F.col("customer_id").isNotNull())
+    active = active.groupBy(F.col("activity_date").alias("date"), F.col("first_load").alias("known")).agg(F.count("*").alias("dau"))
+    revenue = _revenue_by_day_and_load(store).withColumnRenamed("available_date", "known")
+    return orders.unionByName(active, allowMissingColumns=True).unionByName(revenue, allowMissingColumns=True)
+
+
+def weekly_series(
+    store: Store, periods: DataFrame | None = None, facts: DataFrame | None = None, as_of_end: bool = False
+) -> DataFrame:
+    """Seven rows per period, one per date: orders, revenue and DAU, zero-filled.
+
+    With ``as_of_end``, only rows loaded by the period's last day count.
+    """
     if periods is None:
         periods = default_periods(store)
-    if facts is None:
-        facts = daily_facts(store)
     days = _period_days(periods.select("start_date", "end_date").distinct())
-    return days.join(facts, "date", "left").select(
+    keys = ["start_date", "end_date", "date"]
+    if as_of_end:
+        known = days.join(_facts_by_day_and_load(store), "date").where(F.col("known") <= F.col("end_date"))
+        facts = known.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in ("orders", "dau", "revenue")])
+    elif facts is None:
+        facts = daily_facts(store)
+    return days.join(facts, keys if as_of_end else "date", "left").select(
         "start_date",
         "end_date",
         "date",
@@ -375,35 +382,37 @@ def weekly_series(store: Store, periods: DataFrame | None = None, facts: DataFra
     )
 
 
-def buyer_revenue(store: Store) -> DataFrame:
+def buyer_revenue(store: Store, by_load: bool = False) -> DataFrame:
     """Catalogue revenue per order day and known customer: ``(date, customer_id, revenue)``.
 
+    With ``by_load``, it is split by the date on which the lines became available.
+
     Lines are reduced to one row per day and customer *before* the customers
     join, so a customer with a huge share of the lines costs one row per day.
     """
     lines = order_line_facts(store).where(
         F.col("order_date").isNotNull() & F.col("customer_id").isNotNull()
     )
-    return lines.groupBy(F.col("order_date").alias("date"), "customer_id").agg(
+    return lines.groupBy(F.col("order_date").alias("date"), "customer_id", *["available_date"] * by_load).agg(
         F.coalesce(F.sum("amount"), F.lit(0)).alias("revenue")
     )
 
 
-def city_stats(store: Store, periods: DataFrame | None = None) -> DataFrame:
+def city_stats(store: Store, periods: DataFrame | None = None, as_of_end: bool = False) -> DataFrame:
     """Per period and stored city value: distinct buyers and their revenue.
 
     Guest orders and customers missing from ``customers`` drop out, so city
     revenue can sum to less than the period's total revenue.  Cities with no
-    line in the period are absent.
+    line in the period are absent.  With ``as_of_end``, only rows loaded by the
+    period's last day count.
     """
     if periods is None:
         periods = default_periods(store)
     days = _period_days(periods.select("start_date", "end_date").distinct())
-    per_buyer = (
-        days.join(buyer_revenue(store), "date")
-        .groupBy("start_date", "end_date", "customer_id")
-        .agg(F.sum("revenue").alias("revenue"))
-    )
+    bought = days.join(buyer_revenue(store, by_load=as_of_end), "date")
+    if as_of_end:
+        bought = bought.where(F.col("available_date") <= F.col("end_date"))
+    per_buyer = bought.groupBy("start_date", "end_date", "customer_id").agg(F.sum("revenue").alias("revenue"))
     customers = store["customers"].select(F.col("id").alias("customer_id"), "city")
     return (
         per_buyer.join(customers, "customer_id")

@@ -41,9 +41,14 @@ def report_periods(store: Store, end_dates: DataFrame | None) -> DataFrame:
 
 
 def store_reports(
-    spark: SparkSession, store: Store, periods: DataFrame, target: str, as_of_end: bool = False
+    spark: SparkSession, store: Store, periods: DataFrame, target: str, as_of_end: bool = False,
+    facts: DataFrame | None = None,
 ) -> DataFrame:
-    """Compute and store the three parts for every period; return the stored summaries."""
+    """Compute and store the three parts for every period; return the stored summaries.
+
+    With ``as_of_end``, all three leave out rows loaded after the period's last day.
+    ``facts`` are daily figures over all rows, if they are at hand already.
+    """
     run_id = "r" + uuid.uuid4().hex
     summary = r.with_label(m.weekly_summary(store, periods, as_of_end=as_of_end)).withColumn(
         "run_id", F.lit(run_id)
@@ -52,8 +57,8 @@ def store_reports(
     written = spark.read.parquet(f"{target}/summary").join(
         periods.select("start_date", "end_date").distinct(), ["start_date", "end_date"], "left_semi"
     )
-    write_partitioned(r.with_label(m.weekly_series(store, periods)), f"{target}/series", ("label",))
-    cities = r.with_label(m.city_stats(store, periods)).withColumn("run_id", F.lit(run_id))
+    write_partitioned(r.with_label(m.weekly_series(store, periods, facts, as_of_end)), f"{target}/series", ("label",))
+    cities = r.with_label(m.city_stats(store, periods, as_of_end=as_of_end)).withColumn("run_id", F.lit(run_id))
     write_partitioned(cities, f"{target}/cities", ("label", "run_id"), mode="append")
     return written.select(*SUMMARY_COLUMNS)
 

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.dates import EPOCH
 from shoplens.operators import alerts as a
 from shoplens.operators import metrics as m
-from shoplens.plans.alerting import append_alerts
+from shoplens.plans.alerting import append_alerts, append_digests
 from shoplens.plans.reporting import append_report_log, store_reports
 from shoplens.sources.sinks import read_parquet_or_empty, write_partitioned
 from shoplens.sources.store import FACT_TABLES, SCHEMAS, Store
@@ -237,7 +237,7 @@ class StreamStore:
             kpis = m.kpis_for_days(closed.select("date"), m.daily_facts(self.store_for(closed_days), grace=self.grace))
             fired = self._stage(a.evaluate_alerts(kpis), "alerts", batch_id)
             append_alerts(spark, fired, self.path("alert_logs"), self.now)
-            a.alert_digest(fired).write.mode("append").parquet(self.path("digests"))
+            append_digests(self.spark, self.path("alert_logs"), self.path("digests"))
             self._write(closed, "alerted_days", "batch_id")
 
         # 4. weekly reports of weeks whose Sunday is before the newest load date

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -10,7 +11,7 @@ from shoplens.plans import alerting, jobs, loading, reporting
 from shoplens.plans.reporting import read_reports, store_reports
 from shoplens.sources.store import Store
 from tests.fixture import store as fixture_store
-from tests.fixture import week
+from tests.fixture import d, week
 
 NOW = dt.datetime(2026, 7, 1, 12, 0, 0)
 
@@ -47,6 +48,29 @@ def test_new_names_applied_then_none_left(spark, data_dir):
     assert catalog.insert_missing_names(store["catalog_feed"], brands, categories).count() == 0
 
 
+def test_late_rows_count_in_no_part_of_the_weeks_report(spark, scratch):
+    late = [(1, 1, 1, 2, None, d(9)), (2, 1, 2, 1, None, d(9)), (3, 2, 3, 3, None, d(11)), (4, 4, 2, 1, None, d(15)), (5, 2, 1, 1, None, d(17))]
+    s = fixture_store(spark, items=late)
+    store_reports(spark, s, week(spark), f"{scratch}/then", as_of_end=True)
+    summary, series, cities = read_reports(spark, f"{scratch}/then")
+    revenue = summary.first()["total_revenue"]
+    assert revenue == series.agg(F.sum("revenue")).first()[0] == Decimal("281.00")
+    assert cities.agg(F.sum("revenue")).first()[0] == Decimal("255.50")  # without the guest's order
+    assert series.agg(F.sum("orders"), F.sum("dau")).first() == (4, 5)
+    store_reports(spark, s, week(spark), f"{scratch}/now")
+    assert read_reports(spark, f"{scratch}/now")[1].agg(F.sum("revenue")).first()[0] == Decimal("381.00")
+
+
+def test_a_stop_between_log_and_digests_loses_and_repeats_none(spark, data_dir, scratch):
+    folder = os.path.join(data_dir, "sf0.001")
+    log, digests = f"{scratch}/alert_logs", f"{scratch}/digests"
+    logged = alerting.write_alert_log(spark, folder, log, NOW).select("alert_date").distinct().count()
+    for _ in range(2):
+        alerting.daily_alert_check(spark, folder, log_path=log, digest_path=digests, now=NOW)
+        written = spark.read.parquet(digests)
+        assert written.count() == written.select("alert_date").distinct().count() == logged > 0
+
+
 def test_report_rerun_replaces_cities_even_when_none(spark, scratch):
     target = os.path.join(scratch, "reports")
     s = fixture_store(spark)
