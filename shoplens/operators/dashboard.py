@@ -43,8 +43,8 @@ def active_users_by_period(store: Store, grains=GRAINS, approximate: bool = Fals
     standard deviation ``rsd``: one small sketch per period instead of a
     shuffle of every distinct customer, for very long histories.
     """
-    activity = m.all_activity(store)
-    spine = period_spine(_bounds(activity, "activity_date"), grains)
+    activity = m.activity_events(store) if approximate else m.all_activity(store)
+    spine = period_spine(_bounds(m.activity_events(store), "activity_date"), grains)
     tagged = _by_period(activity.where(F.col("customer_id").isNotNull()), "activity_date", grains)
     count = (
         F.approx_count_distinct("customer_id", rsd) if approximate else F.count_distinct("customer_id")
@@ -97,7 +97,9 @@ def rolling_active_users(store: Store, windows=(7, 30)) -> DataFrame:
 
 def sales_trend(store: Store, grains=GRAINS, facts: DataFrame | None = None) -> DataFrame:
     """Orders and revenue per grain and period, from the first to the last order date."""
-    facts = m.daily_facts(store) if facts is None else facts
+    if facts is None:
+        lines = m.order_line_facts(store).where(F.col("order_date").isNotNull())
+        facts = m.count_by_day(m.order_events(store), "orders").unionByName(m.revenue_by_day(lines), allowMissingColumns=True)
     order_days = facts.where(F.col("orders") > 0)
     spine = period_spine(_bounds(order_days, "date"), grains)
     sums = _by_period(facts, "date", grains).groupBy("grain", "period_start").agg(
@@ -113,7 +115,9 @@ def sales_trend(store: Store, grains=GRAINS, facts: DataFrame | None = None) ->
 
 def conversion_trend(store: Store, grains=GRAINS, facts: DataFrame | None = None) -> DataFrame:
     """Views, orders and their ratio per period: a ratio of sums, not a mean of rates."""
-    facts = m.daily_facts(store) if facts is None else facts
+    if facts is None:
+        views = m.count_by_day(m.view_events(store), "views")
+        facts = views.unionByName(m.count_by_day(m.order_events(store), "orders"), allowMissingColumns=True)
     spine = period_spine(_bounds(facts.where((F.col("views") > 0) | (F.col("orders") > 0)), "date"), grains)
     sums = _by_period(facts, "date", grains).groupBy("grain", "period_start").agg(
         F.sum("views").alias("views"), F.sum("orders").alias("orders")

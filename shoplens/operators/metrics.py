@@ -13,16 +13,17 @@ Conventions shared by every operator here:
   row's own event day plus ``grace`` days; ``as_of_end`` makes it the last day
   of the report period.  A line counts only when its order counts as well.
 
-Nothing here collects data to the driver: days and periods are DataFrames, so
-a backfill over the whole history is a single job.
+Days and periods are DataFrames, so a backfill over the whole history is a
+single job.  Only the first and the last requested date reach the driver: as
+constants they become filters of the scans.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.dates import day_sequence
+from shoplens.functions.dates import day_sequence, spine
 from shoplens.functions.text import change_label
 from shoplens.sources.store import Store
 
@@ -33,6 +34,31 @@ def _load_ok(load: Column, event: Column, grace: int | None) -> Column:
     return F.lit(True) if grace is None else load <= F.date_add(event, grace)
 
 
+def within(store: Store, span: DataFrame) -> Store:
+    """``store`` with only the facts of the days from ``first`` to ``last``, a row that ``span`` holds.
+
+    Scans then skip all other days: by the statistics of the timestamps, and by
+    folder where a loaded store keeps its facts by ``event_date``.
+    """
+    first, last = span.select("first", "last").first()
+    nothing = F.lit(False)
+    kept = {}
+    for table, column in (("product_views", "view_timestamp"), ("shop_orders", "order_timestamp"), ("order_items", None)):
+        rows = store[table]
+        if "event_date" in rows.columns:
+            rows = rows.where(F.col("event_date").between(F.lit(first), F.lit(last)) if first else nothing)
+        if column:
+            begin, end = (F.lit(str(day)).cast("date") for day in (first, last))
+            inside = (F.col(column) >= begin.cast("timestamp_ntz")) & (F.col(column) < F.date_add(end, 1).cast("timestamp_ntz"))
+            rows = rows.where(inside if first else nothing)
+        kept[table] = rows
+    return store.replace(**kept)
+
+
+def _within_periods(store: Store, periods: DataFrame, back: int = 0) -> Store:
+    return within(store, periods.agg(F.date_sub(F.min("start_date"), back).alias("first"), F.max("end_date").alias("last")))
+
+
 # --------------------------------------------------------------------------- events
 
 
@@ -67,6 +93,13 @@ def activity_loads(store: Store) -> DataFrame:
     )
 
 
+def activity_events(store: Store) -> DataFrame:
+    """``(customer_id, activity_date)`` of every view and order, repeats included."""
+    return view_events(store).select("customer_id", F.col("date").alias("activity_date")).unionByName(
+        order_events(store).select("customer_id", F.col("date").alias("activity_date"))
+    )
+
+
 def all_activity(store: Store) -> DataFrame:
     """Distinct ``(customer_id, activity_date)`` over views and orders.
 
@@ -75,10 +108,7 @@ def all_activity(store: Store) -> DataFrame:
     de-duplicated with a partial (map-side) aggregation, so a customer active
     all day long costs one row per task before the shuffle.
     """
-    pairs = view_events(store).select("customer_id", F.col("date").alias("activity_date")).unionByName(
-        order_events(store).select("customer_id", F.col("date").alias("activity_date"))
-    )
-    return pairs.distinct()
+    return activity_events(store).distinct()
 
 
 def latest_activity_date(store: Store) -> DataFrame:
@@ -95,11 +125,11 @@ def order_line_facts(store: Store, price: str = "catalog") -> DataFrame:
     """Order lines joined to their order and product, with ``available_date``,
     the later of the line's and the order's load dates.
 
-    Items and orders are both de-duplicated on the join key side: orders on
-    their id, items on ``(order_id, id)`` after one shuffle by ``order_id`` (copies
-    of an item share its order id).  The join then needs no further exchange,
-    and ``products`` (a small dimension) is joined by broadcast when the planner
-    finds it under the broadcast threshold.
+    Orders are de-duplicated on their id before the join, and items on
+    ``(order_id, id)`` after it: copies of an item share its order id, so the
+    join's own partitioning serves, and items of orders outside the wanted days
+    are gone by then.  ``products`` (a small dimension) is joined by broadcast
+    when the planner finds it under the broadcast threshold.
     """
     if price not in ("catalog", "purchase"):
         raise ValueError("price must be 'catalog' or 'purchase'")
@@ -124,8 +154,6 @@ def order_line_facts(store: Store, price: str = "catalog") -> DataFrame:
             F.col("load_date").alias("item_load_date"),
         )
         .where(F.col("order_id").isNotNull())
-        .repartition("order_id")
-        .dropDuplicates(["order_id", "item_id"])
     )
     products = store["products"].select(
         F.col("id").alias("product_id"), "category_id", "brand_id", F.col("price").alias("catalog_price")
@@ -133,6 +161,7 @@ def order_line_facts(store: Store, price: str = "catalog") -> DataFrame:
     unit = F.col("catalog_price") if price == "catalog" else F.col("price_at_purchase")
     return (
         items.join(orders, "order_id")
+        .dropDuplicates(["order_id", "item_id"])
         .join(products, "product_id")
         .select(
             "item_id",
@@ -173,6 +202,16 @@ def order_lines(store: Store, price: str = "catalog") -> DataFrame:
 # --------------------------------------------------------------------------- daily KPIs
 
 
+def count_by_day(events: DataFrame, name: str) -> DataFrame:
+    """``(date, name)``: distinct event ids of each day."""
+    return events.groupBy("date").agg(F.count_distinct("id").alias(name))
+
+
+def revenue_by_day(lines: DataFrame) -> DataFrame:
+    """``(date, revenue)`` of order lines."""
+    return lines.groupBy(F.col("order_date").alias("date")).agg(F.sum("amount").alias("revenue"))
+
+
 def daily_facts(store: Store, grace: int | None = None) -> DataFrame:
     """``(date, dau, views, orders, revenue)`` for every day with data.
 
@@ -202,7 +241,7 @@ def daily_facts(store: Store, grace: int | None = None) -> DataFrame:
         F.sum("views").alias("views"),
         F.sum("orders").alias("orders"),
     )
-    revenue = lines.groupBy(F.col("order_date").alias("date")).agg(F.sum("amount").alias("revenue"))
+    revenue = revenue_by_day(lines)
     return (
         activity.unionByName(revenue, allowMissingColumns=True)
         .groupBy("date")
@@ -215,11 +254,17 @@ def daily_facts(store: Store, grace: int | None = None) -> DataFrame:
     )
 
 
-def fact_days(facts: DataFrame) -> DataFrame:
-    """The default days taken from ``daily_facts`` output, whose dates are
-    exactly the view and order dates: no second scan of the fact tables."""
-    bounds = facts.agg(F.min("date").alias("start"), F.max("date").alias("end"))
-    return bounds.select(F.explode(day_sequence(F.col("start"), F.col("end"))).alias("date"))
+def with_gaps(facts: DataFrame) -> DataFrame:
+    """``facts`` with a row for every day between its first and last, holding nulls where there was none.
+
+    Each day is spread over the days up to the next one, so the facts are
+    computed once.  The window sees one row for each day of history.
+    """
+    following = F.lead("date").over(Window.orderBy("date"))
+    facts = facts.withColumn("_until", F.coalesce(F.date_sub(following, 1), F.col("date")))
+    days = facts.withColumn("_day", F.explode(day_sequence(F.col("date"), F.col("_until"))))
+    own = F.col("_day") == F.col("date")
+    return days.select(F.col("_day").alias("date"), *[F.when(own, F.col(c)).alias(c) for c in ("dau", "views", "orders", "revenue")])
 
 
 def conversion_rate(orders: Column, views: Column) -> Column:
@@ -231,10 +276,14 @@ def conversion_rate(orders: Column, views: Column) -> Column:
 
 def kpis_for_days(days: DataFrame, facts: DataFrame) -> DataFrame:
     """Daily KPI rows for each requested day, zeros where a day has no data."""
-    joined = days.select("date").distinct().join(facts, "date", "left")
+    return kpi_rows(days.select("date").distinct().join(facts, "date", "left"))
+
+
+def kpi_rows(facts: DataFrame) -> DataFrame:
+    """Daily KPI rows of ``facts``, with zeros for nulls."""
     views = F.coalesce(F.col("views"), F.lit(0)).cast("bigint")
     orders = F.coalesce(F.col("orders"), F.lit(0)).cast("bigint")
-    return joined.select(
+    return facts.select(
         "date",
         F.coalesce(F.col("dau"), F.lit(0)).cast("bigint").alias("dau"),
         views.alias("views"),
@@ -251,10 +300,13 @@ def daily_kpis(store: Store, days: DataFrame | None = None, grace: int | None =
     the first to the last view or order.  Days without data give zeros (and so
     a conversion rate of 0).
     """
-    facts = daily_facts(store, grace)
-    if days is None:
-        days = fact_days(facts if grace is None else daily_facts(store))
-    return kpis_for_days(days, facts)
+    if days is not None:
+        narrowed = within(store, days.agg(F.min("date").alias("first"), F.max("date").alias("last")))
+        return kpis_for_days(days, daily_facts(narrowed, grace))
+    if grace is None:
+        return kpi_rows(with_gaps(daily_facts(store)))
+    activity = activity_events(store).agg(F.min("activity_date").alias("start"), F.max("activity_date").alias("end"))
+    return kpis_for_days(spine(activity), daily_facts(store, grace))
 
 
 # --------------------------------------------------------------------------- weekly figures
@@ -308,6 +360,7 @@ def weekly_summary(store: Store, periods: DataFrame | None = None, as_of_end: bo
     if periods is None:
         periods = default_periods(store)
     periods = periods.select("start_date", "end_date").distinct()
+    store = _within_periods(store, periods, back=7)
     days = _period_days(periods, back=7).withColumn("this_week", F.col("date") >= F.col("start_date"))
     activity = activity_loads(store).where(F.col("customer_id").isNotNull())
     active = days.join(activity, days.date == activity.activity_date)
@@ -365,6 +418,8 @@ def weekly_series(
     """
     if periods is None:
         periods = default_periods(store)
+    if as_of_end or facts is None:
+        store = _within_periods(store, periods)
     days = _period_days(periods.select("start_date", "end_date").distinct())
     keys = ["start_date", "end_date", "date"]
     if as_of_end:
@@ -408,6 +463,7 @@ def city_stats(store: Store, periods: DataFrame | None = None, as_of_end: bool =
     """
     if periods is None:
         periods = default_periods(store)
+    store = _within_periods(store, periods)
     days = _period_days(periods.select("start_date", "end_date").distinct())
     bought = days.join(buyer_revenue(store, by_load=as_of_end), "date")
     if as_of_end:

@@ -92,18 +92,11 @@ def check_not_null(store: Store, required=REQUIRED) -> DataFrame:
 def _shared_values(df: DataFrame, column: str) -> DataFrame:
     """Non-NULL values of ``column`` held by more than one distinct row.
 
-    Rows with one value differ exactly when the smallest and largest whole
-    row disagree, so one mergeable aggregation (min/max are combined on the
-    map side) finds them without de-duplicating the table first.
+    A plain count finds the repeated values; only their rows are compared in full.
     """
-    row = F.struct(*[F.col(c) for c in df.columns])
-    return (
-        df.where(F.col(column).isNotNull())
-        .groupBy(column)
-        .agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
-        .where(~F.col("_lo").eqNullSafe(F.col("_hi")))
-        .select(column)
-    )
+    repeated = df.where(F.col(column).isNotNull()).groupBy(column).count().where("count > 1").select(column)
+    rows = df.join(repeated, column, "left_semi").distinct()
+    return rows.groupBy(column).count().where("count > 1").select(column)
 
 
 def check_unique(store: Store, rules=UNIQUE) -> DataFrame:

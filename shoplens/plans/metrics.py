@@ -68,10 +68,9 @@ def city_stats(spark: SparkSession, source: str, periods=None) -> DataFrame:
 def late_row_restatements(spark: SparkSession, source: str) -> DataFrame:
     """Days whose KPIs changed after late rows arrived: first-known against final values."""
     store = Store.read(spark, source)
-    facts = m.daily_facts(store)
-    days = m.fact_days(facts)
-    first = m.kpis_for_days(days, m.daily_facts(store, grace=0))
-    final = m.kpis_for_days(days, facts)
+    # A day without any row is the same in both, so only days with rows are compared.
+    final = m.daily_facts(store)
+    first = m.kpis_for_days(final, m.daily_facts(store, grace=0))
     cols = ("dau", "views", "orders", "revenue")
     joined = first.select("date", *[F.col(c).alias(f"{c}_first") for c in cols]).join(
         final.select("date", *[F.col(c).alias(f"{c}_final") for c in cols]), "date"
