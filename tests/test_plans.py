@@ -1,6 +1,7 @@
 """Physical plans keep the properties that matter at scale."""
 
 import contextlib
+import datetime as dt
 import io
 import os
 import re
@@ -25,6 +26,16 @@ def test_daily_kpis_reads_only_needed_columns(spark, data_dir):
     assert "PushedFilters: [IsNotNull(view_timestamp)]" in plan
 
 
+def test_requested_days_are_filters_of_the_scans(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    day = dt.date(2025, 9, 1)
+    for df in (metrics.daily_kpis(spark, folder, [day]), metrics.weekly_summary(spark, folder, [(day, day)])):
+        pushed = re.findall(r"PushedFilters: \[(.*?)\]\n", _plan(df))
+        for column in ("view_timestamp", "order_timestamp"):
+            own = [p for p in pushed if column in p]
+            assert own and all(f"GreaterThanOrEqual({column}" in p and f"LessThan({column}" in p for p in own)
+
+
 def test_order_lines_shuffle_each_side_once_without_broadcast(spark, data_dir):
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

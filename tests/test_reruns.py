@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from shoplens.operators import catalog
 from shoplens.plans import alerting, jobs, loading, reporting
 from shoplens.plans.reporting import read_reports, store_reports
-from shoplens.sources.store import Store
+from shoplens.sources.store import DIMENSION_TABLES, FACT_TABLES, Store
 from tests.fixture import store as fixture_store
-from tests.fixture import d, week
+from tests.fixture import d, ts, week
 
 NOW = dt.datetime(2026, 7, 1, 12, 0, 0)
 
@@ -87,16 +87,42 @@ def test_batch_load_rerun_never_doubles(spark, data_dir, scratch):
     folder = os.path.join(data_dir, "sf0.001")
     target = os.path.join(scratch, "store")
     first = loading.load_daily_activity(spark, folder, target).collect()
-    counts = [spark.read.parquet(f"{target}/{t}").count() for t in ("product_views", "shop_orders", "order_items")]
+    stored = lambda: loading.loaded_store(spark, folder, target)
+    counts = [stored()[t].count() for t in FACT_TABLES]
     loading.load_daily_activity(spark, folder, target)
-    again = [spark.read.parquet(f"{target}/{t}").count() for t in ("product_views", "shop_orders", "order_items")]
+    again = [stored()[t].count() for t in FACT_TABLES]
     assert counts == again
     accepted = [r for r in first if r["accepted"]]
     assert sum(r["views"] for r in accepted) == counts[0]
-    stored_nulls = spark.read.parquet(f"{target}/order_items").where("price_at_purchase IS NULL AND product_id IS NOT NULL")
+    stored_nulls = stored()["order_items"].where("price_at_purchase IS NULL AND product_id IS NOT NULL")
     assert stored_nulls.count() == 0
 
 
+def test_a_corrected_batch_replaces_its_earlier_version(spark, scratch):
+    def load(name, views):
+        source = f"{scratch}/{name}"
+        store = fixture_store(spark, views=views)
+        for table in (*FACT_TABLES, *DIMENSION_TABLES):
+            store[table].write.parquet(f"{source}/{table}.parquet")
+        loading.load_daily_activity(spark, source, f"{scratch}/store", [d(9)])
+        rows = loading.loaded_store(spark, source, f"{scratch}/store")["product_views"].select("id", "event_date").collect()
+        return sorted(map(tuple, rows)), loading.load_violations(spark, f"{scratch}/store").count()
+
+    # Customer 99 is unknown, so this version is rejected.
+    assert load("first", [(1, 99, 1, ts(9), d(9))]) == ([], 1)
+    assert load("second", [(1, 1, 1, ts(9), d(9)), (2, 1, 1, ts(9), d(9)), (3, 1, 1, ts(10), d(10))]) == ([(1, d(9)), (2, d(9))], 0)
+    # View 1 has moved to another day, and view 2 is gone.
+    assert load("third", [(1, 1, 1, ts(8), d(9))]) == ([(1, d(8))], 0)
+
+
+def test_stored_days_equal_delivered_ones_without_rejected_batches(spark, data_dir):
+    rows = loading.reconcile_loaded_store(spark, os.path.join(data_dir, "sf0.001")).collect()
+    figures = ("dau", "views", "orders", "revenue")
+    assert any(r["rejected_loads"] for r in rows)
+    assert all(r[f"{c}_stored"] == r[f"{c}_delivered"] for r in rows if not r["rejected_loads"] for c in figures)
+    assert all(r[f"{c}_stored"] <= r[f"{c}_delivered"] for r in rows for c in figures[:3])
+
+
 def test_daily_run_resumes_and_reruns_change_nothing(spark, data_dir, scratch):
     folder = os.path.join(data_dir, "sf0.001")
     target = os.path.join(scratch, "daily")
