@@ -1,11 +1,12 @@
-"""How customers shop: visits, baskets, the way from view to purchase, and unusual days."""
+"""How customers shop: visits, baskets, the way from view to purchase, their value to the shop, and unusual days."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.operators.metrics import conversion_rate, order_events, view_events
+from shoplens.operators.keys import assign_keys
+from shoplens.operators.metrics import MONEY, conversion_rate, latest_activity_date, order_events, order_line_facts, view_events
 from shoplens.sources.store import Store
 
 
@@ -23,6 +24,74 @@ def basket_size(store: Store) -> DataFrame:
     return sizes.groupBy("week_start", "measure", "size").agg(F.count("*").alias("orders"))
 
 
+def bought_together(store: Store, k: int = 5) -> DataFrame:
+    """Per product: the ``k`` products that share most baskets with it, ties to the lower id.
+
+    A basket is the set of known products on a known order.  Each pair is
+    counted once, from its lower id, and mirrored after the counting, when no
+    more rows are left than there are pairs of products.
+    """
+    orders = store["shop_orders"].select(F.col("id").alias("order_id")).distinct()
+    products = store["products"].select(F.col("id").alias("product_id")).distinct()
+    lines = store["order_items"].select("order_id", "product_id").distinct()
+    baskets = lines.join(orders, "order_id", "left_semi").join(products, "product_id", "left_semi").repartition("order_id")
+    sizes = baskets.groupBy("product_id").agg(F.count("*").alias("baskets"))
+    all_baskets = baskets.select("order_id").distinct().count()
+
+    others = baskets.select("order_id", F.col("product_id").alias("companion_id"))
+    pairs = baskets.join(others, "order_id").where("product_id < companion_id")
+    pairs = pairs.groupBy("product_id", "companion_id").agg(F.count("*").alias("shared_orders"))
+    pairs = pairs.union(pairs.select("companion_id", "product_id", "shared_orders"))
+    best = Window.partitionBy("product_id").orderBy(F.desc("shared_orders"), "companion_id")
+    kept = pairs.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+
+    companions = sizes.select(F.col("product_id").alias("companion_id"), F.col("baskets").alias("companion_baskets"))
+    kept = kept.join(sizes, "product_id").join(companions, "companion_id")
+    confidence = F.col("shared_orders") / F.col("baskets")
+    lift = confidence / (F.col("companion_baskets") / F.lit(all_baskets))
+    return kept.select("product_id", "companion_id", "rank", "shared_orders", confidence.alias("confidence"), lift.alias("lift"))
+
+
+def fifths(df: DataFrame, value: str, key: str) -> Column:
+    """A score from 1 to 5: 1 + the whole part of 5 * (rows with a lower ``value``) / (all rows).
+
+    The score rises just above four values: those at the end of each fifth in
+    ascending order.  Only these four leave the distributed sort.
+    """
+    rows = df.count()
+    ends = [-(-rows * i // 5) for i in range(1, 5)]
+    ordered = assign_keys(df.select(value, key), [F.col(value), F.col(key)], 0, "position")
+    bounds = {r["position"]: r[value] for r in ordered.where(F.col("position").isin(ends)).collect()}
+    return sum(((F.col(value) > F.lit(bounds[e])).cast("int") for e in ends if rows), F.lit(1))
+
+
+def customer_scores(buyers: DataFrame) -> DataFrame:
+    """``buyers`` with a score from 1 to 5 for how recently, how often and for how much they ordered."""
+    scored = buyers.withColumn("_recent", -F.col("recency_days"))
+    scores = {"recency_score": "_recent", "frequency_score": "orders", "monetary_score": "revenue"}
+    return scored.select(*buyers.columns, *[fifths(scored, value, "customer_id").alias(name) for name, value in scores.items()])
+
+
+def buyers(store: Store) -> DataFrame:
+    """Per known customer with a dated order: days since the last one, their number, and revenue at catalogue prices.
+
+    Orders and lines shrink to one row per customer before they meet.
+    """
+    orders = order_events(store).select("id", "customer_id", "date").where("customer_id is not null").dropDuplicates(["id"])
+    orders = orders.groupBy("customer_id").agg(F.max("date").alias("last"), F.count("*").alias("orders"))
+    lines = order_line_facts(store).where("order_date is not null and customer_id is not null")
+    spent = lines.groupBy("customer_id").agg(F.sum("amount").alias("revenue"))
+    known = store["customers"].select(F.col("id").alias("customer_id"))
+    latest = latest_activity_date(store).first()["latest_date"]
+    found = orders.join(known, "customer_id", "left_semi").join(spent, "customer_id", "left")
+    return found.select(
+        "customer_id",
+        F.date_diff(F.lit(latest), "last").alias("recency_days"),
+        "orders",
+        F.coalesce("revenue", F.lit(0)).cast(MONEY).alias("revenue"),
+    )
+
+
 def product_funnel(store: Store) -> DataFrame:
     """Per product: days on which a customer viewed it, bought it, and did both.
 

@@ -72,4 +72,4 @@ def feed_failures(feed: DataFrame) -> DataFrame:
 
 def number_products(rows: DataFrame, products: DataFrame) -> DataFrame:
     """Add ``product_id`` after the largest product id, in ``feed_id`` order."""
-    return assign_keys(rows, [F.col("feed_id")], max_id(products), "product_id", bucket_key=F.col("feed_id"))
+    return assign_keys(rows, [F.col("feed_id")], max_id(products), "product_id")

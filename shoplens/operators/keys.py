@@ -3,12 +3,10 @@
 A table of new rows gets ids ``base + 1, base + 2, ...`` in a given sort
 order.  A plain ``row_number()`` over an unpartitioned window would move every
 row into one task, and ``monotonically_increasing_id`` leaves gaps that depend
-on the partitioning.  Instead rows are split into buckets that are contiguous
-in the sort order (by approximate quantiles of a numeric sort key), numbered
-inside each bucket, and shifted by the number of rows in earlier buckets.
-Only the bucket boundaries and the per-bucket counts, a few numbers per
-bucket, ever reach the driver or a single task, and the result is the same
-whatever the boundaries turn out to be.
+on the partitioning.  Instead the rows are range-partitioned by the whole sort
+order, counted within their partition as they are written, and shifted by the
+size of the partitions before.  The result does not depend on where the ranges
+are cut, and rows with equal or missing first sort columns still spread.
 """
 
 from __future__ import annotations
@@ -16,54 +14,35 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.sources.sinks import run_folder
 
-def micros(ts: Column) -> Column:
-    """Microseconds since 1970-01-01 of a zone-less timestamp, monotonic in ``ts``."""
-    seconds = F.unix_date(F.to_date(ts)).cast("long") * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60
-    return seconds * 1_000_000 + (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("long")
+#: ``monotonically_increasing_id`` has the partition above this many bits and the row's place below.
+ROW_BITS = 33
 
 
-def assign_keys(
-    df: DataFrame,
-    order: list[Column],
-    base: int,
-    name: str = "id",
-    bucket_key: Column | None = None,
-    buckets: int | None = None,
-) -> DataFrame:
+def assign_keys(df: DataFrame, order: list[Column], base: int, name: str = "id", partitions: int | None = None) -> DataFrame:
     """Add ``name`` = ``base`` + the 1-based position of each row in ``order``.
 
-    ``order`` must order rows totally (end it with a unique column).
-    ``bucket_key`` is a numeric column that sorts like the first ``order``
-    column (NULLs last); without it all rows are numbered in one bucket, which
-    is right only for inputs known to be small (alerts, log rows, new names).
+    ``order`` must order rows totally (end it with a unique column).  The
+    sorted rows are written to the shared folder once, so that their partitions
+    and the partitions' sizes can't come apart.
     """
-    if bucket_key is None:
-        bucketed = df.withColumn("_bucket", F.lit(0))
-    else:
-        n_buckets = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        bounds = []
-        if n_buckets > 1:
-            probs = [i / n_buckets for i in range(1, n_buckets)]
-            row = df.agg(F.percentile_approx(bucket_key, probs, 10000).alias("q")).first()
-            bounds = sorted(set(row["q"] or []))
-        if bounds:
-            cut = F.array(*[F.lit(b) for b in bounds])
-            position = F.size(F.filter(cut, lambda b: b < bucket_key))
-            bucket = F.when(bucket_key.isNull(), F.lit(len(bounds) + 1)).otherwise(position)
-        else:
-            bucket = F.when(bucket_key.isNull(), F.lit(1)).otherwise(F.lit(0))
-        bucketed = df.withColumn("_bucket", bucket)
-    sizes = bucketed.groupBy("_bucket").agg(F.count("*").alias("_n"))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    position = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
-    return (
-        bucketed.withColumn("_pos", position)
-        .join(F.broadcast(offsets), "_bucket")
-        .withColumn(name, (F.lit(base) + F.col("_offset") + F.col("_pos")).cast("bigint"))
-        .drop("_bucket", "_pos", "_offset")
-    )
+    spark, path = df.sparkSession, run_folder(df.sparkSession, "numbering")
+    ranges = df.repartitionByRange(*([partitions] if partitions else []), *order).sortWithinPartitions(*order)
+    ranges.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path).withColumn("_part", F.shiftright("_row", ROW_BITS))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = rows.groupBy("_part").agg(F.count("*").alias("_n"))
+    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    place = F.col("_row").bitwiseAND(F.lit((1 << ROW_BITS) - 1))
+    # One number for each shuffle partition.
+    numbered = rows.join(F.broadcast(offsets), "_part").withColumn(name, F.lit(base) + F.col("_offset") + place + 1)
+    return numbered.withColumn(name, F.col(name).cast("bigint")).drop("_part", "_row", "_offset")
+
+
+def number_log_rows(df: DataFrame, order: list[Column], base: int) -> DataFrame:
+    """Add ``id`` like ``assign_keys``, in one task: for log rows, of which a day or a week has a few."""
+    return df.withColumn("id", (F.lit(base) + F.row_number().over(Window.orderBy(*order))).cast("bigint"))
 
 
 def max_id(df: DataFrame, column: str = "id") -> int:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import behaviour as b
 from shoplens.operators import metrics as m
+from shoplens.sources.sinks import run_folder
 from shoplens.sources.store import Store
 
 
@@ -14,6 +15,18 @@ def basket_size(spark: SparkSession, source: str) -> DataFrame:
     return b.basket_size(Store.read(spark, source))
 
 
+def bought_together(spark: SparkSession, source: str, k: int = 5) -> DataFrame:
+    """The ``k`` products most often bought in the same order as each product, for cross-selling."""
+    return b.bought_together(Store.read(spark, source), k)
+
+
+def customer_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Every buyer's recency, frequency and revenue with their scores, to pick customers for campaigns."""
+    path = f"{run_folder(spark, 'buyers')}/rows"
+    b.buyers(Store.read(spark, source)).write.parquet(path)
+    return b.customer_scores(spark.read.parquet(path))
+
+
 def product_funnel(spark: SparkSession, source: str) -> DataFrame:
     """Products that are looked at, and how often the same customer buys them that day."""
     return b.product_funnel(Store.read(spark, source))

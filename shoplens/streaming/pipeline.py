@@ -14,6 +14,11 @@ micro-batch to ``foreachBatch``, which
 4. stores the weekly report of every Monday-to-Sunday week that has closed,
    computed only from rows loaded by its Sunday, and logs it once.
 
+Steps 2 to 4 each keep one output current and can be left out.  Copies of a row
+share its load date, so only earlier batches with the same load dates are
+searched for them: the work of a batch doesn't grow with the views and lines
+stored before it.
+
 No streaming state is held: watermarks do not accept zone-less timestamps
 and streams cannot count distinct values exactly.  Instead every write of a
 batch is keyed by its batch id (dynamic partition overwrite) or by a natural
@@ -41,7 +46,10 @@ ENVELOPE = (
     "quantity INT, price_at_purchase DECIMAL(10,2), ts TIMESTAMP_NTZ, load_date DATE"
 )
 TIMESTAMPS = {"product_views": "view_timestamp", "shop_orders": "order_timestamp"}
-PROGRESS = "batch_id BIGINT, max_load_date DATE, first_date DATE, last_date DATE"
+PROGRESS = "batch_id BIGINT, min_load_date DATE, max_load_date DATE, first_date DATE, last_date DATE"
+KPIS = "date DATE, dau BIGINT, views BIGINT, orders BIGINT, conversion_rate DOUBLE, revenue DECIMAL(38,2), month DATE"
+#: What a stream can keep current beside the stored facts.
+OUTPUTS = ("kpis", "alerts", "reports")
 DAYS = "date DATE, batch_id BIGINT"
 WEEKS = "start_date DATE, end_date DATE, batch_id BIGINT"
 
@@ -74,7 +82,8 @@ class StreamStore:
     """The folders one streaming pipeline writes below ``target``."""
 
     def __init__(self, spark: SparkSession, target: str, products: DataFrame, customers: DataFrame,
-                 grace: int = 0, epoch: dt.date = EPOCH, now: dt.datetime | None = None):
+                 grace: int = 0, epoch: dt.date = EPOCH, now: dt.datetime | None = None,
+                 outputs: tuple[str, ...] = OUTPUTS):
         self.spark = spark
         self.target = target.rstrip("/")
         self.products = products
@@ -82,6 +91,7 @@ class StreamStore:
         self.grace = grace
         self.epoch = epoch
         self.now = now or dt.datetime.now()
+        self.outputs = outputs
         self._reads: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
@@ -89,25 +99,25 @@ class StreamStore:
 
     # ------------------------------------------------------------------ stored facts
 
-    def stored(self, table: str, before: int | None = None) -> DataFrame:
+    def _read(self, name: str, schema: str) -> DataFrame:
+        if name not in self._reads:
+            self._reads[name] = read_parquet_or_empty(self.spark, self.path(name), schema)
+        return self._reads[name]
+
+    def stored(self, table: str) -> DataFrame:
         """Stored rows of a fact table with ``event_date`` and ``batch_id``."""
-        cols = SCHEMAS[table] + ", event_date DATE, batch_id BIGINT"
-        key = f"store/{table}"
-        if key not in self._reads:
-            self._reads[key] = read_parquet_or_empty(self.spark, self.path(key), cols)
-        rows = self._reads[key]
-        return rows if before is None else rows.where(F.col("batch_id") < before)
+        return self._read(f"store/{table}", SCHEMAS[table] + ", event_date DATE, batch_id BIGINT")
+
+    def progress(self) -> DataFrame:
+        """The load dates and event dates of every batch."""
+        return self._read("progress", PROGRESS)
 
     def undated_items(self, before: int | None = None) -> DataFrame:
-        """Lines stored before their order's date was known and still undated."""
-        cols = SCHEMAS["order_items"] + ", batch_id BIGINT"
-        key = "store/order_items_undated"
-        if key not in self._reads:
-            self._reads[key] = read_parquet_or_empty(self.spark, self.path(key), cols)
-        waiting = self._reads[key]
-        if before is not None:
-            waiting = waiting.where(F.col("batch_id") < before)
-        return waiting.join(self.stored("order_items", before).select("id"), "id", "left_anti")
+        """Lines whose order has no known date yet; every batch stores all that are left after it."""
+        batches = self.progress() if before is None else self.progress().where(F.col("batch_id") < before)
+        last = batches.agg(F.max("batch_id")).first()[0]
+        waiting = self._read("store/order_items_undated", SCHEMAS["order_items"] + ", batch_id BIGINT")
+        return waiting.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
 
     def _facts(self, frames: dict[str, DataFrame]) -> Store:
         cols = {t: [c.split()[0] for c in SCHEMAS[t].split(", ")] for t in FACT_TABLES}
@@ -120,12 +130,6 @@ class StreamStore:
             ),
         )
 
-    def store(self, before: int | None = None) -> Store:
-        """Every fact stored so far (optionally only by batches before ``before``)."""
-        frames = {t: self.stored(t, before) for t in FACT_TABLES}
-        frames["order_items"] = frames["order_items"].drop("event_date").unionByName(self.undated_items(before))
-        return self._facts(frames)
-
     def store_for(self, dates: list[dt.date]) -> Store:
         """The stored facts of the given event dates only (partition pruning)."""
         keep = F.col("event_date").isin(dates)
@@ -145,35 +149,45 @@ class StreamStore:
         return self.spark.read.parquet(path)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self.spark
-        bid = F.lit(batch_id).cast("bigint")
         batch = self._stage(batch, "batch", batch_id)
+        touched = self._ingest(batch, batch_id)
+        seen = self.progress().agg(
+            F.max("max_load_date").alias("max_load"), F.min("first_date").alias("first"), F.max("last_date").alias("last")
+        ).first()
+        if seen["first"] is None:
+            return
+        calendar = [seen["first"] + dt.timedelta(days=k) for k in range((seen["last"] - seen["first"]).days + 1)]
+        if "kpis" in self.outputs:
+            self._refresh_kpis(touched, calendar, batch_id)
+        if "alerts" in self.outputs:
+            self._alert(calendar, seen["max_load"], batch_id)
+        if "reports" in self.outputs:
+            self._report(seen["max_load"], batch_id)
+
+    def _ingest(self, batch: DataFrame, batch_id: int) -> set[dt.date]:
+        """Store the batch's new rows by event date; return the days they touch."""
+        bid = F.lit(batch_id).cast("bigint")
         incoming = {t: _from_envelope(batch.where(F.col("table_name") == t), t).dropDuplicates() for t in FACT_TABLES}
-        batch_days = [
-            r["d"]
-            for r in batch.where(F.col("ts").isNotNull()).select(F.to_date("ts").alias("d")).distinct().collect()
-        ]
+        day = F.to_date("ts")
+        span = batch.agg(
+            F.min("load_date").alias("min_load_date"), F.max("load_date").alias("max_load_date"),
+            F.min(day).alias("first_date"), F.max(day).alias("last_date"), F.collect_set(day).alias("days"),
+        ).first()
+        loads = F.lit(span["min_load_date"]), F.lit(span["max_load_date"])
+        same_loads = (F.col("batch_id") < batch_id) & (F.col("max_load_date") >= loads[0]) & (F.col("min_load_date") <= loads[1])
+        rivals = [r["batch_id"] for r in self.progress().where(same_loads).select("batch_id").collect()]
+
+        def earlier(table: str) -> DataFrame:
+            return self.stored(table).where(F.col("batch_id").isin(rivals) & F.col("load_date").between(*loads)).select("id")
 
-        # 1. store the batch's new rows by event date; lines take their order's date.
-        # A repeated view or order has the same timestamp as its first copy, so
-        # only the stored partitions of the batch's own event dates (and the
-        # NULL-date one) are searched for copies.
-        new = {}
         for table in ("product_views", "shop_orders"):
-            earlier = self.stored(table, before=batch_id).where(
-                F.col("event_date").isin(batch_days) | F.col("event_date").isNull()
-            )
-            dated = (
-                incoming[table]
-                .join(earlier.select("id"), "id", "left_anti")
-                .withColumn("event_date", F.to_date(TIMESTAMPS[table]))
-                .withColumn("batch_id", bid)
-            )
-            self._write(dated, f"store/{table}", "event_date", "batch_id")
-            new[table] = self.stored(table).where(F.col("batch_id") == batch_id)
-        earlier_items = self.store(before=batch_id)["order_items"]
-        new_items = self._stage(incoming["order_items"].join(earlier_items.select("id"), "id", "left_anti"), "items", batch_id)
-        lines = new_items.unionByName(self.undated_items(before=batch_id).drop("batch_id"))
+            dated = incoming[table].join(earlier(table), "id", "left_anti").withColumn("event_date", F.to_date(TIMESTAMPS[table]))
+            self._write(dated.withColumn("batch_id", bid), f"store/{table}", "event_date", "batch_id")
+
+        # Lines take their order's date, or wait for it.
+        waiting = self.undated_items(before=batch_id)
+        new_items = incoming["order_items"].join(earlier("order_items").union(waiting.select("id")), "id", "left_anti")
+        lines = self._stage(new_items.unionByName(waiting), "lines", batch_id)
         # Only the orders these lines refer to are de-duplicated and joined.
         order_dates = (
             self.stored("shop_orders")
@@ -182,81 +196,63 @@ class StreamStore:
             .join(lines.select("order_id").distinct(), "order_id", "left_semi")
             .dropDuplicates(["order_id"])
         )
-        resolved = self._stage(lines.join(order_dates, "order_id").withColumn("batch_id", bid), "resolved", batch_id)
-        item_cols = [c.split()[0] for c in SCHEMAS["order_items"].split(", ")]
-        self._write(resolved.select(*item_cols, "event_date", "batch_id"), "store/order_items", "event_date", "batch_id")
-        waiting = new_items.join(resolved.select("id"), "id", "left_anti").withColumn("batch_id", bid)
-        self._write(waiting, "store/order_items_undated", "batch_id")
-
-        # 2. recompute the KPI rows of touched days; add empty days of the range
-        event_days = (
-            new["product_views"].select(F.col("event_date").alias("date"))
-            .unionByName(new["shop_orders"].select(F.col("event_date").alias("date")))
-            .where(F.col("date").isNotNull())
-        )
+        dated = self._stage(lines.join(order_dates, "order_id", "left").withColumn("batch_id", bid), "dated", batch_id)
+        columns = [c.split()[0] for c in SCHEMAS["order_items"].split(", ")]
+        resolved = dated.where(F.col("event_date").isNotNull())
+        self._write(resolved.select(*columns, "event_date", "batch_id"), "store/order_items", "event_date", "batch_id")
+        self._write(dated.where(F.col("event_date").isNull()).select(*columns, "batch_id"), "store/order_items_undated", "batch_id")
+
         # Copies never widen the range, so the batch's own dates give the span.
-        progress = batch.agg(F.max("load_date").alias("max_load_date")).select(
-            bid.alias("batch_id"), "max_load_date",
-            F.lit(min(batch_days, default=None)).cast("date").alias("first_date"),
-            F.lit(max(batch_days, default=None)).cast("date").alias("last_date"),
-        )
-        self._write(progress, "progress", "batch_id")
-        seen = read_parquet_or_empty(spark, self.path("progress"), PROGRESS).agg(
-            F.max("max_load_date").alias("max_load"), F.min("first_date").alias("first"), F.max("last_date").alias("last")
-        ).first()
-        if seen["first"] is None:
+        row = (batch_id, *span[:4])
+        self._write(self.spark.createDataFrame([row], PROGRESS), "progress", "batch_id")
+        return {*span["days"], *(r["event_date"] for r in resolved.select("event_date").distinct().collect())}
+
+    def _refresh_kpis(self, touched: set[dt.date], calendar: list[dt.date], batch_id: int) -> None:
+        """Recompute the KPI rows of touched days and of days without a row; their months keep all other rows."""
+        known = self._read("kpis", KPIS)
+        refresh = sorted(touched | set(calendar) - {r["date"] for r in known.select("date").collect()})
+        if not refresh:
             return
-        all_days = spark.range(1).select(F.explode(F.sequence(F.lit(seen["first"]), F.lit(seen["last"]))).alias("date"))
-        # The KPI table is partitioned by month: every month holding a touched
-        # day, or a day of the range not yet in the table, is recomputed whole.
-        known = read_parquet_or_empty(spark, self.path("kpis"), "date DATE, month DATE").select("date")
-        touched = event_days.unionByName(resolved.select(F.col("event_date").alias("date")))
-        stale = touched.unionByName(all_days.join(known, "date", "left_anti"))
-        months = {r["m"] for r in stale.select(F.trunc("date", "month").alias("m")).distinct().collect()}
-        calendar = [seen["first"] + dt.timedelta(days=k) for k in range((seen["last"] - seen["first"]).days + 1)]
-        refresh = [day for day in calendar if day.replace(day=1) in months]
-        if refresh:
-            days = spark.createDataFrame([(day,) for day in refresh], "date DATE")
-            kpis = m.kpis_for_days(days, m.daily_facts(self.store_for(refresh)))
-            self._write(kpis.withColumn("month", F.trunc("date", "month")), "kpis", "month")
-
-        # 3. alert on days that have closed: a row loaded after the day plus grace.
-        # Only earlier batches' records count as done, so a replayed batch
-        # evaluates and records exactly what its first attempt did.
-        max_load = seen["max_load"]
-        done_days = {
-            r["date"]
-            for r in read_parquet_or_empty(spark, self.path("alerted_days"), DAYS)
-            .where(F.col("batch_id") < batch_id).select("date").collect()
-        }
+        days = self.spark.createDataFrame([(day,) for day in refresh], "date DATE")
+        fresh = m.kpis_for_days(days, m.daily_facts(self.store_for(refresh))).withColumn("month", F.trunc("date", "month"))
+        months = list({day.replace(day=1) for day in refresh})
+        others = known.where(F.col("month").isin(months) & ~F.col("date").isin(refresh))
+        self._write(self._stage(fresh.unionByName(others), "kpis", batch_id), "kpis", "month")
+
+    def _alert(self, calendar: list[dt.date], max_load: dt.date, batch_id: int) -> None:
+        """Log the alerts of days that have closed: a row was loaded after the day plus ``grace``.
+
+        Only earlier batches' records count as done, so a replayed batch
+        evaluates and records exactly what its first attempt did.
+        """
+        done = self._read("alerted_days", DAYS).where(F.col("batch_id") < batch_id)
+        done_days = {r["date"] for r in done.select("date").collect()}
         closed_days = [
             day for day in calendar if day + dt.timedelta(days=self.grace) < max_load and day not in done_days
         ]
-        closed = spark.createDataFrame([(day, batch_id) for day in closed_days], DAYS)
         if closed_days:
+            closed = self.spark.createDataFrame([(day, batch_id) for day in closed_days], DAYS)
             kpis = m.kpis_for_days(closed.select("date"), m.daily_facts(self.store_for(closed_days), grace=self.grace))
             fired = self._stage(a.evaluate_alerts(kpis), "alerts", batch_id)
-            append_alerts(spark, fired, self.path("alert_logs"), self.now)
+            append_alerts(self.spark, fired, self.path("alert_logs"), self.now)
             append_digests(self.spark, self.path("alert_logs"), self.path("digests"))
             self._write(closed, "alerted_days", "batch_id")
 
-        # 4. weekly reports of weeks whose Sunday is before the newest load date
+    def _report(self, max_load: dt.date, batch_id: int) -> None:
+        """Store and log the reports of weeks whose Sunday is before the newest load date."""
         first_sunday = self.epoch + dt.timedelta(days=6)
         sundays = [first_sunday + dt.timedelta(days=7 * k) for k in range(max(0, (max_load - first_sunday).days + 6) // 7)]
-        done_weeks = {
-            r["end_date"]
-            for r in read_parquet_or_empty(spark, self.path("reported_weeks"), WEEKS)
-            .where(F.col("batch_id") < batch_id).select("end_date").collect()
-        }
+        done = self._read("reported_weeks", WEEKS).where(F.col("batch_id") < batch_id)
+        done_weeks = {r["end_date"] for r in done.select("end_date").collect()}
         ends = [e for e in sundays if e < max_load and e not in done_weeks]
         if ends:
-            weeks = spark.createDataFrame([(e - dt.timedelta(days=6), e, batch_id) for e in ends], WEEKS)
+            weeks = self.spark.createDataFrame([(e - dt.timedelta(days=6), e, batch_id) for e in ends], WEEKS)
             span = sorted({e - dt.timedelta(days=k) for e in ends for k in range(14)})
             store = self.store_for(span)
             periods = weeks.select("start_date", "end_date")
-            store_reports(spark, store, periods, self.path("reports"), as_of_end=True)
+            store_reports(self.spark, store, periods, self.path("reports"), as_of_end=True)
             empty_log = store.replace(report_logs=store.empty("report_logs"))
-            append_report_log(spark, empty_log, periods, self.path("report_logs"), self.path("reports"), self.now)
+            append_report_log(self.spark, empty_log, periods, self.path("report_logs"), self.path("reports"), self.now)
             self._write(weeks, "reported_weeks", "batch_id")
 
 
@@ -278,13 +274,16 @@ def run(
     checkpoint: str | None = None,
     grace: int = 0,
     now: dt.datetime | None = None,
+    outputs: tuple[str, ...] = OUTPUTS,
 ) -> None:
     """Process every file landed so far, then stop (``availableNow``).
 
+    ``outputs`` names the tables to keep current beside the stored facts.
+
     Calling it again later resumes from ``checkpoint`` and processes only the
     files landed since; a query killed part-way replays its last batch.
     """
-    sink = StreamStore(spark, target, products, customers, grace=grace, now=now)
+    sink = StreamStore(spark, target, products, customers, grace=grace, now=now, outputs=outputs)
     query = (
         fact_streams(spark, landing)
         .writeStream.foreachBatch(sink.process)
@@ -306,12 +305,13 @@ def alert_log_table(spark: SparkSession, target: str) -> DataFrame:
 
 
 def fired_alerts_table(spark: SparkSession, target: str) -> DataFrame:
-    """Every alert the stream has fired, with its value and floor as doubles."""
-    return read_parquet_or_empty(
-        spark,
-        f"{target.rstrip('/')}/work/alerts",
-        "alert_date DATE, rule_order INT, alert_type STRING, value DOUBLE, threshold DOUBLE, alert_message STRING",
-    ).select("alert_date", "alert_type", "value", "threshold", "alert_message")
+    """Every logged alert, with its value and floor as they were computed; the log itself keeps six decimals."""
+    computed = read_parquet_or_empty(
+        spark, f"{target.rstrip('/')}/work/alerts", "alert_date DATE, alert_type STRING, value DOUBLE, threshold DOUBLE"
+    )
+    logged = alert_log_table(spark, target).select("alert_date", "alert_type", "alert_message")
+    rows = logged.join(computed, ["alert_date", "alert_type"], "left")
+    return rows.select("alert_date", "alert_type", "value", "threshold", "alert_message")
 
 
 def weekly_reports_table(spark: SparkSession, target: str) -> DataFrame:
@@ -335,3 +335,26 @@ def store_summary(spark: SparkSession, target: str) -> DataFrame:
     )
     out = parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(undated)
     return out.groupBy("table_name", "event_date").agg(F.sum("rows").cast("bigint").alias("rows"))
+
+
+def load_freshness(spark: SparkSession, target: str) -> DataFrame:
+    """Per load batch: its rows, how many are late, and which earlier days they reopened.
+
+    The greatest ``max_days_back`` is how long a window for late rows must be to
+    miss none.  Lines have their order's day; rows without a day are never late.
+    """
+    sink = StreamStore(spark, target, spark.createDataFrame([], SCHEMAS["products"]),
+                       spark.createDataFrame([], SCHEMAS["customers"]))
+    rows = sink.undated_items().select("load_date", F.lit(None).cast("date").alias("event_date"))
+    for table in FACT_TABLES:
+        rows = rows.union(sink.stored(table).select("load_date", "event_date"))
+    days = rows.groupBy("load_date", "event_date").agg(F.count("*").alias("n"))
+    late = F.col("event_date") < F.col("load_date")
+    oldest = F.min(F.when(late, F.col("event_date")))
+    return days.groupBy("load_date").agg(
+        F.sum("n").alias("rows"),
+        F.coalesce(F.sum(F.when(late, F.col("n"))), F.lit(0)).alias("late_rows"),
+        F.count(F.when(late, 1)).alias("reopened_days"),
+        oldest.alias("oldest_day"),
+        F.coalesce(F.date_diff("load_date", oldest), F.lit(0)).alias("max_days_back"),
+    )

@@ -21,7 +21,7 @@ def test_numbering_matches_python_sort(spark, rows, base, buckets):
     order = [F.col("k").asc_nulls_last(), F.col("ref")]
     got = dict(
         (r["ref"], r["id"])
-        for r in assign_keys(df, order, base, "id", bucket_key=F.col("k"), buckets=buckets).collect()
+        for r in assign_keys(df, order, base, "id", partitions=buckets).collect()
     )
     expected = sorted(rows, key=lambda r: (r[0] is None, r[0] if r[0] is not None else 0, r[1]))
     assert got == {ref: base + i + 1 for i, (_, ref) in enumerate(expected)}

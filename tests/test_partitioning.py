@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from shoplens.operators import sampling
-from shoplens.operators.keys import assign_keys, micros
+from shoplens.operators.keys import assign_keys
 from shoplens.sources.store import Store
 
 
@@ -18,7 +18,7 @@ def test_assign_keys_ignores_partitioning(spark, data_dir):
     order = [F.col("order_timestamp").asc_nulls_last(), F.col("id")]
     results = []
     for parts, buckets in ((1, 1), (7, 5), (3, 16)):
-        numbered = assign_keys(orders.repartition(parts), order, 1000, "new_id", micros(F.col("order_timestamp")), buckets)
+        numbered = assign_keys(orders.repartition(parts), order, 1000, "new_id", buckets)
         results.append(_ids(numbered.select("id", "new_id")))
     assert results[0] == results[1] == results[2]
     ids = [r[1] for r in results[0]]
