@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import mixing, near_duplicates, packing, secret_scan, toxicity
-from shoplens.llm.queries import HELD_OUT
+from shoplens.llm.queries import held_out
 from shoplens.llm.staging import staged, table
 from shoplens.llm.tokens import tokenizer_file
 
@@ -21,7 +21,7 @@ END_OF_TEXT = 1
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity model doesn't reject."""
-    model = toxicity.fit(docs, table(spark, folder, "labels").filter(~HELD_OUT))
+    model = toxicity.fit(docs, table(spark, folder, "labels").filter(~held_out()))
     rows = docs.select(F.struct(*docs.columns).alias("document"), "text")
     return toxicity.score(rows, model).filter(F.col("score") < TOXIC).select("document.*")
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import language, mixing, near_duplicates, nearest_neighbours, packing, secret_scan, sharding, token_store, topk_search, toxicity
@@ -10,23 +10,25 @@ from shoplens.llm.staging import table
 from shoplens.llm.tokens import piece_file, tokenizer_file
 from shoplens.sources.sinks import run_folder
 
-#: Rows whose id hashes to this remainder are never learned from, so results can be judged on them.
-HELD_OUT = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+def held_out() -> Column:
+    """Whether a row is never learned from, so that results can be judged on it; by a hash of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The probability that each document is toxic, learned from labelled ones."""
     docs, labels = table(spark, folder, "documents").select("doc_id", "text"), table(spark, folder, "labels")
-    model = toxicity.fit(docs, labels.filter(~HELD_OUT))
+    model = toxicity.fit(docs, labels.filter(~held_out()))
     scored = toxicity.score(docs, model)
-    return scored.select("doc_id", HELD_OUT.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of each document, learned from those that name theirs."""
     docs = table(spark, folder, "documents").select("doc_id", "text", "lang")
-    model = language.fit(docs.filter(~HELD_OUT), piece_file())
-    return language.predict(docs.select("doc_id", "text"), model).select("doc_id", HELD_OUT.alias("held_out"), "lang_pred", "score")
+    model = language.fit(docs.filter(~held_out()), piece_file())
+    return language.predict(docs.select("doc_id", "text"), model).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
 def token_files(spark: SparkSession, folder: str) -> DataFrame:
