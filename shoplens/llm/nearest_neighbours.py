@@ -16,7 +16,6 @@ apart, so no task holds more than a part.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -27,38 +26,6 @@ from shoplens.llm.staging import bounded_sample, staged
 from shoplens.llm.vectors import best, block_arrays, blocks, finite, result
 
 
-@dataclass
-class CentroidGraph:
-    centroids: np.ndarray
-    links: np.ndarray
-    entries: np.ndarray
-
-    @classmethod
-    def of(cls, centroids: np.ndarray, degree: int = 16, entries: int = 16) -> CentroidGraph:
-        square = (centroids**2).sum(1)
-        links = np.zeros((len(centroids), min(degree, len(centroids))), "int64")
-        for at in range(0, len(centroids), 512):
-            apart = square[at : at + 512, None] + square - 2 * centroids[at : at + 512] @ centroids.T
-            links[at : at + 512] = np.argsort(apart, 1)[:, : links.shape[1]]
-        return cls(centroids, links, np.unique(np.linspace(0, len(centroids) - 1, entries).astype("int64")))
-
-    def nearest(self, vectors: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``width`` nearest centroids found for each vector and their distances, nearest first."""
-        rows = np.arange(len(vectors))[:, None]
-        apart = lambda ids: np.sqrt(((vectors[:, None] - self.centroids[ids]) ** 2).sum(2))
-        ids = np.broadcast_to(self.entries, (len(vectors), len(self.entries)))
-        gaps, open_ = apart(ids), np.ones(ids.shape, bool)
-        while open_.any():
-            chosen = np.where(open_, gaps, np.inf).argmin(1)
-            open_[rows[:, 0], chosen] = False
-            new = self.links[ids[rows[:, 0], chosen]]
-            new_gaps = np.where((new[:, :, None] == ids[:, None]).any(2), np.inf, apart(new))
-            ids, gaps, open_ = np.hstack([ids, new]), np.hstack([gaps, new_gaps]), np.hstack([open_, np.isfinite(new_gaps)])
-            first = np.argsort(gaps, 1, kind="stable")[:, :width]
-            ids, gaps, open_ = ids[rows, first], gaps[rows, first], open_[rows, first]
-        return ids, gaps
-
-
 def balanced_centroids(points: np.ndarray, lists: int) -> np.ndarray:
     """Means of ``lists`` groups of like size, from halving by two centres again and again."""
     chance, groups = np.random.default_rng(0), [points]
@@ -77,23 +44,41 @@ def balanced_centroids(points: np.ndarray, lists: int) -> np.ndarray:
     return np.unique([g.mean(0) for g in groups], axis=0)
 
 
-def choose_lists(vectors: DataFrame, graph: CentroidGraph, ratio: float, most: int, width: int) -> DataFrame:
-    """``vectors`` (``id``, ``v``) once for each list within ``ratio`` of the nearest one's distance."""
+def choose_lists(vectors: DataFrame, centroids: np.ndarray, ratio: float, most: int | None = None) -> DataFrame:
+    """``vectors`` (``id``, ``v``) once for each list, or each of the ``most`` nearest, within ``ratio`` of the nearest one's distance."""
+    most = min(most or len(centroids), len(centroids))
+    step = min(1000, 20_000 // most + 1)
+    square = (centroids**2).sum(1)
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
-                ids, gaps = graph.nearest(part.column("v").flatten().to_numpy().reshape(part.num_rows, -1), width)
-                near = (gaps <= ratio * gaps[:, :1]) & np.isfinite(gaps)
-                near[:, most:] = False
-                row, place = np.nonzero(near)
+            for at in range(0, batch.num_rows, step):
+                part = batch.slice(at, step)
+                matrix = part.column("v").flatten().to_numpy().reshape(part.num_rows, -1)
+                both = (matrix**2).sum(1)[:, None] + square
+                apart = both - 2 * matrix @ centroids.T
+                # Centroids of equal vectors differ by rounding only; all of them are at distance 0.
+                gaps = np.sqrt(np.where(apart < 1e-12 * both, 0, apart))
+                lists = np.argpartition(gaps, most - 1, 1)[:, :most]
+                gaps = np.take_along_axis(gaps, lists, 1)
+                row, place = np.nonzero(gaps <= ratio * gaps.min(1, keepdims=True))
                 taken = part.take(pa.array(row))
-                yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(ids[row, place])], ["id", "v", "list"])
+                yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(lists[row, place])], ["id", "v", "list"])
 
     return vectors.select("id", "v").mapInArrow(choose, "id long, v array<double>, list long")
 
 
+def nearest_rows(rows: list[tuple], k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``k`` nearest for each query among ``rows`` (query ids, ids, distances), each id once."""
+    query_ids, ids, gaps = map(np.concatenate, zip(*rows, strict=True))
+    order = np.lexsort((ids, gaps, query_ids))
+    query_ids, ids, gaps = query_ids[order], ids[order], gaps[order]
+    new = np.append(True, (np.diff(query_ids) != 0) | (np.diff(ids) != 0))
+    query_ids, ids, gaps = query_ids[new], ids[new], gaps[new]
+    first = np.arange(len(ids)) - np.searchsorted(query_ids, query_ids) < k
+    return query_ids[first], ids[first], gaps[first]
+
+
 def search(
     vectors: DataFrame,
     is_query: Column,
@@ -103,8 +88,8 @@ def search(
     most_lists: int = 2048,
     replicate_within: float = 1.05,
     read_within: float = 1.25,
-    most_read: int = 64,
     part_rows: int = 4096,
+    group_queries: int = 1000,
 ) -> DataFrame:
     """The ``k`` nearest found for each query: ``query_id``, ``rank``, ``vec_id``, ``score`` (Euclidean distance).
 
@@ -112,35 +97,41 @@ def search(
     """
     real = finite(F.col("embedding")) & F.exists("embedding", lambda x: x != 0)
     valid = vectors.filter(real).select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").cast("array<double>").alias("v"), is_query.alias("is_query"))
-    widths = valid.groupBy(F.size("v").alias("width")).count().orderBy(F.desc("count"), "width").limit(1).collect()
+    widths = valid.groupBy(F.size("v").alias("width")).agg(F.count("*").alias("count"), F.count_if("is_query").alias("queries")).orderBy(F.desc("count"), "width").limit(1).collect()
     if not widths:
         return valid.select(F.col("id").alias("query_id"), F.lit(1).alias("rank"), F.col("id").alias("vec_id"), F.lit(0.0).alias("score"))
     valid = valid.filter(F.size("v") == widths[0]["width"])
     sample = np.array([r["v"] for r in bounded_sample(valid.select("id", "v"), "id", sample_rows).collect()])
-    graph = CentroidGraph.of(balanced_centroids(sample, min(most_lists, widths[0]["count"] // list_rows + 1, len(sample) // 8 + 1)))
+    centroids = balanced_centroids(sample, min(most_lists, widths[0]["count"] // list_rows + 1, len(sample) // 8 + 1))
 
-    stored = staged(choose_lists(valid, graph, replicate_within, 4, 8), "neighbours")
+    stored = staged(choose_lists(valid, centroids, replicate_within, 4), "neighbours")
     parts = stored.groupBy("list").count().select("list", F.ceil(F.col("count") / part_rows).alias("parts"))
     # One number for each list, of which there are at most ``most_lists``.
     parts = F.broadcast(parts)
     stored = stored.join(parts, "list").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
-    asked = choose_lists(valid.filter("is_query"), graph, read_within, most_read, most_read).join(parts, "list")
+    asked = choose_lists(valid.filter("is_query"), centroids, read_within).join(parts, "list")
     asked = asked.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-    asked = blocks(asked.withColumn("group", F.pmod(F.xxhash64("id"), F.lit(64))), ["list", "part", "group"], "queries")
+    asked = blocks(asked.withColumn("group", F.pmod(F.xxhash64("id"), F.lit(widths[0]["queries"] // group_queries + 1))), ["list", "part", "group"], "queries")
     met = blocks(stored, ["list", "part"], "stored").join(asked, ["list", "part"]).select("stored", "queries")
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for stored, asked in zip(batch.column("stored"), batch.column("queries"), strict=True):
-                ids, matrix = block_arrays(stored)
-                for query_id, query in zip(*block_arrays(asked), strict=True):
-                    gaps = np.where(ids == query_id, np.inf, np.sqrt(((matrix - query) ** 2).sum(1)))
-                    near = best(ids, gaps, k)
+                (ids, matrix), (query_ids, queries) = block_arrays(stored), block_arrays(asked)
+                both = (queries**2).sum(1)[:, None] + (matrix**2).sum(1)
+                # Up to rounding; only those that may be among the nearest are then measured exactly.
+                rough = np.where(ids == query_ids[:, None], np.inf, both - 2 * queries @ matrix.T)
+                last = min(k, len(ids)) - 1
+                able = rough <= np.partition(rough, last, 1)[:, last, None] + 1e-12 * both
+                for query_id, query, chosen in zip(query_ids, queries, able, strict=True):
+                    chosen = np.flatnonzero(chosen & (ids != query_id))
+                    gaps = np.sqrt(((matrix[chosen] - query) ** 2).sum(1))
+                    near = best(ids[chosen], gaps, k)
                     near = near[np.isfinite(gaps[near])]
-                    rows.append((np.full(len(near), query_id), ids[near], gaps[near]))
+                    rows.append((np.full(len(near), query_id), ids[chosen][near], gaps[near]))
             if rows:
-                yield result(rows, ["query_id", "vec_id", "score"], pa.float64())
+                yield result([nearest_rows(rows, k)], ["query_id", "vec_id", "score"], pa.float64())
 
     found = met.mapInArrow(look, "query_id long, vec_id long, score double").distinct()
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
