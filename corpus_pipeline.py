@@ -20,8 +20,10 @@ END_OF_TEXT = 1
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the toxicity model doesn't reject."""
+    """Documents that the toxicity model doesn't reject; all of them if the labels are too few or too alike to learn from."""
     model = toxicity.fit(docs, table(spark, folder, "labels").filter(~held_out()))
+    if model.trees is None:  # every score would be the same
+        return docs
     rows = docs.select(F.struct(*docs.columns).alias("document"), "text")
     return toxicity.score(rows, model).filter(F.col("score") < TOXIC).select("document.*")
 

@@ -36,3 +36,9 @@ def test_stages_keep_columns_and_clean_documents(spark, scratch, made):
     assert {r.doc_id for r in results["near_duplicates"]} == {None, 0, 1, 2, 3, 5, 6, 7}
     assert {r.text for r in results["secrets"] if r.doc_id == 5} == {"password: [secret] is invented"}
     assert {r.doc_id for r in packed} == {r.doc_id for r in results["source_mix"]} >= {3, 6}
+
+
+def test_documents_stay_if_labels_cannot_tell_toxic_ones(spark, scratch):
+    docs = spark.createDataFrame([(i, f"harmless text {i}") for i in range(8)], "doc_id long, text string")
+    spark.createDataFrame([(i, 1) for i in range(8)], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    assert corpus_pipeline.drop_toxic(spark, docs, scratch).count() == 8
