@@ -179,6 +179,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, least_percent: int = 80, ta
     near = components(bands.join(shared, "band").select(F.col("class_id").alias("a"), F.col("first").alias("b")))
     members = near.union(near.select("root", "root").distinct())
 
+    # An id may also belong to a row without words, which is no candidate.
+    docs = docs.filter(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     found = docs.join(members, F.col("doc_id") == F.col("node")).select("doc_id", "text", "root")
     # A group too large for one task is cut into blocks, and each task takes two of them.
     sizes = docs.select("doc_id", F.length("text").alias("chars")).join(members, F.col("doc_id") == F.col("node")).groupBy("root")
