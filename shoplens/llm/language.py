@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.staging import bounded_sample
+from shoplens.llm.staging import hash_share, staged
 from shoplens.llm.texts import add_from_texts
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -134,8 +134,11 @@ def fit_pieces(words: pd.DataFrame, vocabulary: list[str], rounds: int = 3) -> p
     return pd.DataFrame({"piece": np.array(vocabulary, object)[used], "p": probability[used, 0], "rest": 0.01 / (counts.sum() + 0.01 * len(vocabulary))})
 
 
-def fit(docs: DataFrame, vocabulary_file: str, sample_docs: int = 3000) -> tuple[list[str], dict[str, int], np.ndarray]:
-    """Languages, pieces and their probabilities, from about ``sample_docs`` texts with a ``lang``."""
+def fit(docs: DataFrame, vocabulary_file: str, sample_docs: int = 3000, least_docs: int = 200) -> tuple[list[str], dict[str, int], np.ndarray]:
+    """Languages, pieces and their probabilities, from about ``sample_docs`` texts with a ``lang``.
+
+    Of a language too rare to have ``least_docs`` among them, about that many are taken, or all it has.
+    """
     vocabulary = public_pieces(vocabulary_file)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,7 +154,11 @@ def fit(docs: DataFrame, vocabulary_file: str, sample_docs: int = 3000) -> tuple
     def learn(key: tuple[str], words: pd.DataFrame) -> pd.DataFrame:
         return fit_pieces(words, vocabulary).assign(lang=key[0])
 
-    sample = bounded_sample(docs.filter("lang is not null and text is not null").select("doc_id", "lang", "text"), "doc_id", sample_docs)
+    named = docs.filter("lang is not null and text is not null").select("doc_id", "lang", "text")
+    sizes = staged(named.groupBy("lang").agg(F.count("*").alias("texts")), "language")
+    total = sizes.agg(F.sum("texts")).first()[0] or 1
+    share = F.greatest(F.lit(sample_docs / total), least_docs / F.col("texts"))
+    sample = named.join(sizes, "lang").filter(hash_share(F.lit("sample"), "doc_id") < share)
     counts = sample.select("lang", "text").mapInArrow(count, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
     # One task learns one language, from the words of the bounded sample only.
     found = counts.groupBy("lang").applyInPandas(learn, "piece string, p double, rest double, lang string").toPandas()
