@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import language, mixing, near_duplicates, nearest_neighbours, packing, secret_scan, sharding, token_store, topk_search, toxicity
-from shoplens.llm.staging import table
+from shoplens.llm import hard_negatives, language, main_text, mixing, near_duplicates, nearest_neighbours, packing, part_codes, secret_scan, sharding, token_store, topk_search, toxicity
+from shoplens.llm.staging import staged, table
 from shoplens.llm.tokens import piece_file, tokenizer_file
 from shoplens.sources.sinks import run_folder
 
@@ -78,3 +80,24 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Documents grouped by at least 85 % of shared three-word shingles."""
     return near_duplicates.near_duplicates(table(spark, folder, "documents"), words=3, least_percent=85)
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth vector, after every seventh one has changed its label to the next."""
+    vectors = table(spark, folder, "embeddings").select("vec_id", "embedding", "label")
+    vectors = vectors.withColumn("label", F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")))
+    return hard_negatives.mine(vectors, F.col("vec_id") % 100 == 0)
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Four-byte codes of all vectors, with their errors, also summed over each label."""
+    codes, books = part_codes.compress(table(spark, folder, "embeddings"))
+    codes = staged(codes, "codes")
+    labels = codes.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return codes.join(labels, F.col("label").eqNullSafe(F.col("_label"))).select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text.extract(table(spark, folder, "pages")).select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
