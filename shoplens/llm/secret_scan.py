@@ -15,8 +15,10 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
-from collections.abc import Iterator
+from functools import lru_cache
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,9 +32,12 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
 SEPARATOR = re.compile(r":=|=>|[:=](?![=:/])")
-NAME = re.compile(r"""([A-Za-z_][A-Za-z0-9_.-]*)["'\]]?[ \t]*\Z""")
-#: A quoted literal, a name, or a bare value.
-TERM = re.compile(r"""[ \t]*(?:"([^"\n]*)"|'([^'\n]*)'|([A-Za-z_][A-Za-z0-9_.]*)(?![^\s,;+)}\]])|([^\s,;"'()\[\]{}]+))[ \t]*(\+?)""")
+#: A name as it ends before the separator, read backwards.
+NAME = re.compile(r"""[ \t]*["'\]]?([A-Za-z0-9_.-]*[A-Za-z_])""")
+#: A quoted literal, a name, or a bare value, which may end in padding.
+TERM = re.compile(
+    r"""[ \t]*+(?:"([^"\n]*)"|'([^'\n]*)'|([A-Za-z_][A-Za-z0-9_.]*+)(?![^\s,;&+)}\]])|([^\s,;&="'()\[\]{}]++(?:==?(?![^\s,;&)}\]]))?))[ \t]*+(\+?)"""
+)
 #: Parts of names that say how secret their value is.
 SENSITIVE = {
     "password": 3, "passwd": 3, "pwd": 3, "passphrase": 3, "secret": 3, "credential": 3, "credentials": 3,
@@ -43,6 +48,7 @@ PLACEHOLDER = re.compile(r"(?i)^(?:x+|\*+|<.*>|\$\{?.*|%.*|null|none|true|false|
 LONGEST_NAME = 200
 
 
+@lru_cache(4096)
 def name_weight(name: str) -> int:
     parts = re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "_", name).lower())
     return sum(SENSITIVE.get(p, 0) for p in parts)
@@ -53,28 +59,40 @@ def randomness(value: str) -> float:
     return -sum(n * math.log2(n / len(value)) for n in Counter(value).values())
 
 
-def assigned_literals(text: str) -> Iterator[tuple[str, int, int]]:
-    """Each name of the text with the position of every literal that it stands for."""
-    constants: dict[str, list[tuple[int, int]]] = {}
-    for sign in SEPARATOR.finditer(text):
-        named = NAME.search(text, max(0, sign.start() - LONGEST_NAME), sign.start())
+def weighed_literals(text: str) -> dict[tuple[int, int], int]:
+    """Where the text's literals are, with the greatest weight of any name that each reaches."""
+    latest: dict[str, int] = {}
+    weights, literals, referred, at = [], [], [], 0
+    while sign := SEPARATOR.search(text, at):
+        at = sign.end()
+        named = NAME.match(text[max(0, sign.start() - LONGEST_NAME) : sign.start()][::-1])
         if not named:
             continue
-        at, literals = sign.end(), []
+        own, others = [], set()
         while term := TERM.match(text, at):
             quoted = 1 if term[1] is not None else 2 if term[2] is not None else 0
             if quoted:
-                literals.append(term.span(quoted))
-            elif term[3] is not None and term[3] in constants:
-                literals += constants[term[3]]
-            elif not literals:  # a bare value, as in configuration files
-                literals.append(term.span(3 if term[3] is not None else 4))
+                own.append(term.span(quoted))
+            elif term[3] is not None and term[3] in latest:
+                others.add(latest[term[3]])
+            elif not own and not others:  # a bare value, as in configuration files
+                own.append(term.span(3 if term[3] is not None else 4))
             at = term.end()
             if not term[5]:
                 break
-        constants[named[1]] = literals
-        for start, end in literals:
-            yield named[1], start, end
+        name = named[1][::-1]
+        latest[name] = len(weights)
+        weights.append(name_weight(name))
+        literals.append(own)
+        referred.append(others)
+    found: dict[tuple[int, int], int] = {}
+    # Assignments refer to earlier ones only, so one pass from the last to the first carries weights all the way.
+    for i in range(len(weights) - 1, -1, -1):
+        for other in referred[i]:
+            weights[other] = max(weights[other], weights[i])
+        for span in literals[i]:
+            found[span] = max(found.get(span, 0), weights[i])
+    return found
 
 
 def find_spans(text: str | None) -> list[tuple[int, int, str, int]]:
@@ -88,17 +106,17 @@ def find_spans(text: str | None) -> list[tuple[int, int, str, int]]:
     spans += [(m.start(), m.end(), "access", m.start()) for m in ACCESS.finditer(text)]
     spans += [(m.start(), m.end(), "hex", m.start()) for m in HEX.finditer(text)]
     if signs:
-        known = [(s[0], s[1]) for s in spans]
-        more = set()
-        for name, start, end in assigned_literals(text):
-            if (weight := name_weight(name)) < 2 or end - start < 8 or (start, end) in more:
+        known = sorted((s[0], s[1]) for s in spans)
+        starts, reach = [a for a, _ in known], list(accumulate((b for _, b in known), max))
+        for (start, end), weight in weighed_literals(text).items():
+            if weight < 2 or end - start < 8:
                 continue
             value = text[start:end]
             if randomness(value) * weight < 60 or " " in value or value.isalpha() or PLACEHOLDER.match(value):
                 continue
-            if not any(a <= start and end <= b for a, b in known):
-                more.add((start, end))
-        spans += [(start, end, "literal", start) for start, end in more]
+            before = bisect_right(starts, start)
+            if not before or reach[before - 1] < end:
+                spans.append((start, end, "literal", start))
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
