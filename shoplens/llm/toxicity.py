@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.staging import bounded_sample, hash_share, staged
@@ -111,14 +111,18 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 12_000, rounds: i
     """Learn from about ``sample_rows`` labelled texts; ``labels`` has ``doc_id`` and ``toxic`` (0 or 1)."""
     labels = labels.filter("toxic in (0, 1)").select(F.col("doc_id").alias("_id"), F.col("toxic").cast("int").alias("toxic"))
     chosen = F.broadcast(bounded_sample(labels, "_id", sample_rows))  # at most about sample_rows rows of two numbers
-    texts = staged(docs.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("_id")).drop("_id"), "toxicity")
+    texts = docs.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("_id")).drop("_id")
+    # Both kinds of texts are shared out evenly, so that few toxic ones don't all fall to one use.
+    kind = Window.partitionBy("toxic")
+    shuffled = kind.orderBy(hash_share(F.lit("part"), "doc_id"), "doc_id")
+    texts = staged(texts.withColumn("part", (F.row_number().over(shuffled) - 0.5) / F.count("*").over(kind)), "toxicity")
     total = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
     toxic, clean = total.get(1, 0), total.get(0, 0)
     base_rate = toxic / max(1, toxic + clean)
     if not toxic or not clean:
         return ToxicityModel([], None, None, base_rate)
     # The lexicon, the trees and the calibration each see texts of their own, so none is judged by what it learned from.
-    part = hash_share(F.lit("part"), "doc_id")
+    part = F.col("part")
     for_words, for_trees = texts.filter(part < 0.5), texts.filter(part >= 0.5)
     lexicon = learn_lexicon(for_words, toxic // 2, clean // 2)
     measured = staged(with_features(for_trees, lexicon), "toxicity")
@@ -127,7 +131,8 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 12_000, rounds: i
         return ToxicityModel(lexicon, None, None, base_rate)
     trees = GBTClassifier(featuresCol="_features", labelCol="toxic", maxIter=rounds, maxDepth=depth, stepSize=0.3, seed=1).fit(grown)
     raw = trees.transform(left_out).select(F.col("toxic").cast("double").alias("label"), vector_to_array("probability")[1].alias("features"))
-    calibration = IsotonicRegression().fit(raw) if raw.head(1) else None
+    # Texts of one kind only would turn every score into that kind's.
+    calibration = IsotonicRegression().fit(raw) if raw.select("label").distinct().count() > 1 else None
     return ToxicityModel(lexicon, trees, calibration, base_rate)
 
 
