@@ -54,7 +54,7 @@ def packing_patterns(histogram: dict[int, int], size: int) -> list[tuple[int, tu
     done = []
     for length in sorted(histogram, reverse=True):
         left = histogram[length]
-        for room in range(length, size + 1):  # least room first: the packs this length fills best
+        for room in range(size, length - 1, -1):  # most room first: the shortest packs
             while left and open_packs.get(room):
                 count, pack = open_packs[room].pop()
                 used = min(count, left)
