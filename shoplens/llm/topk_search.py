@@ -62,11 +62,12 @@ def search(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = 64, s
     width, shards, groups = size["width"] or 1, size["rows"] // shard_rows + 1, size["queries"] // query_rows + 1
     whole = whole.withColumn("v", F.concat("v", F.array_repeat(F.lit(0.0), width - F.size("v"))))
     hashed = F.xxhash64("id", "v")
-    queries = blocks(whole.filter("is_query").withColumn("group", F.pmod(hashed, F.lit(groups))), ["group"], "queries")
     stored = blocks(whole.withColumn("shard", F.pmod(hashed, F.lit(shards))), ["shard"], "stored")
-    stored = stored.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)).cast("array<long>")))
-    # Both sides are blocks of bounded size: every block of the stated queries meets every shard.
-    met = stored.join(queries.hint("shuffle_hash"), "group").repartition("shard", "group").select("stored", "queries")
+    # The queries, far fewer than the vectors, are copied to every shard; both sides meet in blocks of bounded size.
+    queries = whole.filter("is_query").withColumn("group", F.pmod(hashed, F.lit(groups)))
+    queries = queries.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)).cast("array<long>")))
+    queries = blocks(queries, ["shard", "group"], "queries")
+    met = stored.join(queries.hint("shuffle_hash"), "shard").select("stored", "queries")
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
