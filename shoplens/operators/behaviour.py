@@ -166,3 +166,28 @@ def kpi_anomalies(kpis: DataFrame, window: int = 28, factor: float = 3.0) -> Dat
     direction = F.when(F.col("value") < F.col("baseline"), "low").otherwise("high")
     far = F.abs(F.col("value") - F.col("baseline")) > factor * F.col("spread")
     return days.where(far).select("date", "metric", "value", "baseline", "spread", direction.alias("direction"))
+
+
+def view_to_purchase(store: Store) -> DataFrame:
+    """Each order line with the customer's last view of its product up to the order, and the seconds in between.
+
+    A customer may look at one product very often, so views are compared one by
+    one only within the order's own day; of every other day, its last view is enough.
+    """
+    orders = store["shop_orders"].select(F.col("id").alias("order_id"), "customer_id", F.col("order_timestamp").alias("at")).dropDuplicates(["order_id"])
+    items = store["order_items"].select(F.col("id").alias("item_id"), "order_id", "product_id").where(F.col("order_id").isNotNull())
+    lines = items.join(orders, "order_id").dropDuplicates(["order_id", "item_id"]).withColumn("day", F.to_date("at"))
+    pair = ["customer_id", "product_id"]
+    views = store["product_views"].dropna(subset=[*pair, "view_timestamp"]).select(*pair, F.col("view_timestamp").alias("viewed_at"))
+    views = views.withColumn("day", F.to_date("viewed_at"))
+
+    # On equal times, nulls first puts views before the line.
+    so_far = Window.partitionBy(*pair, "day").orderBy("at", F.col("item_id").asc_nulls_first())
+    events = lines.unionByName(views.withColumn("at", F.col("viewed_at")), allowMissingColumns=True)
+    same_day = events.withColumn("viewed_at", F.max("viewed_at").over(so_far)).where(F.col("item_id").isNotNull())
+
+    last_views = views.groupBy(*pair, "day").agg(F.max("viewed_at").alias("last_view"))
+    earlier = Window.partitionBy(*pair).orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
+    days = same_day.unionByName(last_views, allowMissingColumns=True).withColumn("day", F.unix_date("day"))
+    found = days.withColumn("viewed_at", F.coalesce("viewed_at", F.max("last_view").over(earlier))).where(F.col("item_id").isNotNull())
+    return found.select("item_id", "order_id", "product_id", "viewed_at", F.timestamp_diff("SECOND", "viewed_at", "at").alias("seconds"))

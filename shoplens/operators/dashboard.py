@@ -245,3 +245,35 @@ def weekly_retention(store: Store) -> DataFrame:
             "retention_rate"
         ),
     )
+
+
+CUBE = ("month", "city", "category_id", "brand_id")
+
+
+def revenue_cube(store: Store) -> DataFrame:
+    """Orders, buyers, units and revenue of every combination of month, city, category and brand, subtotals included.
+
+    ``grouped_by`` names the dimensions of a row, which tells a subtotal from a stored NULL.
+    Lines are summed by order, then by buyer, then as a whole.  An order has one
+    buyer, so distinct orders and buyers come out as plain counts, and no task
+    sees more than partial sums of a large subtotal.
+    """
+    lines = m.order_lines(store).where(F.col("order_date").isNotNull())
+    customers = store["customers"].select(F.col("id").alias("customer_id"), "city")
+    lines = lines.join(customers.dropDuplicates(["customer_id"]), "customer_id", "left").withColumn("month", F.trunc("order_date", "month"))
+    per_order = lines.groupBy(*CUBE, "customer_id", "order_id").agg(F.sum("quantity").alias("units"), F.sum("amount").alias("revenue"))
+    subsets = [[c for i, c in enumerate(CUBE) if chosen >> i & 1] for chosen in range(1 << len(CUBE))]
+    keys = [*CUBE, "customer_id", "order_id"]
+    sums = [F.sum("units").alias("units"), F.sum("revenue").alias("revenue")]
+    cubed = per_order.groupingSets([[*s, *keys[-2:]] for s in subsets], *keys).agg(*[F.grouping(c).alias(f"_{c}") for c in CUBE], *sums)
+    group = [*CUBE, *[f"_{c}" for c in CUBE]]
+    per_buyer = cubed.groupBy(*group, "customer_id").agg(F.count("*").alias("orders"), *sums)
+    totals = per_buyer.groupBy(*group).agg(F.sum("orders").alias("orders"), F.count("customer_id").alias("buyers"), *sums)
+    return totals.select(
+        F.concat_ws(",", *[F.when(F.col(f"_{c}") == 0, F.lit(c)) for c in CUBE]).alias("grouped_by"),
+        *CUBE,
+        "orders",
+        "buyers",
+        F.coalesce("units", F.lit(0)).cast("bigint").alias("units"),
+        F.coalesce("revenue", F.lit(0)).cast(m.MONEY).alias("revenue"),
+    )

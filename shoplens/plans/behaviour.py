@@ -40,3 +40,8 @@ def visit_conversion(spark: SparkSession, source: str, gap_minutes: int = 30) ->
 def kpi_anomalies(spark: SparkSession, source: str, window: int = 28, factor: float = 3.0) -> DataFrame:
     """Days on which a KPI left its own recent range, for shops that the fixed alert floors don't fit."""
     return b.kpi_anomalies(m.daily_kpis(Store.read(spark, source)), window, factor)
+
+
+def view_to_purchase(spark: SparkSession, source: str) -> DataFrame:
+    """How long before ordering a product customers last looked at it, for each order line."""
+    return b.view_to_purchase(Store.read(spark, source))

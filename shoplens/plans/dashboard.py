@@ -56,3 +56,8 @@ def revenue_by_city(spark: SparkSession, source: str) -> DataFrame:
 def weekly_retention(spark: SparkSession, source: str) -> DataFrame:
     """Per Monday week: active customers and the share active again the next week."""
     return d.weekly_retention(Store.read(spark, source))
+
+
+def revenue_cube(spark: SparkSession, source: str) -> DataFrame:
+    """Revenue, orders and buyers by month, city, category and brand, with all subtotals."""
+    return d.revenue_cube(Store.read(spark, source))
