@@ -16,6 +16,11 @@ def fixed(value: Column, decimals: int) -> Column:
     return F.call_function("format_number", value.cast("double"), F.lit(pattern))
 
 
+def money(value: Column) -> Column:
+    """An amount with two decimals and a comma between thousands."""
+    return F.format_number(value.cast("decimal(38,2)"), 2)
+
+
 def whole(value: Column) -> Column:
     """An integer count as plain digits."""
     return value.cast("bigint").cast("string")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.dates import EPOCH, as_date, closes_week, day_sequence, period_label
+from shoplens.functions.text import money, whole
 from shoplens.operators import metrics as m
 from shoplens.sources.store import Store
 
@@ -63,6 +64,24 @@ def pending_days(store: Store, done: DataFrame | None = None, epoch=EPOCH, throu
     return days.join(done.select("date").distinct(), "date", "left_anti")
 
 
+def weekly_digest(store: Store, periods: DataFrame) -> DataFrame:
+    """One message for each period: active users with their change, total revenue, and revenue by city."""
+    line = F.concat(F.coalesce("city", F.lit("-")), F.lit(": "), money(F.col("revenue")))
+    # Highest revenue first; among equals by name, and a missing name last.
+    place = F.struct((-F.col("revenue")).alias("revenue"), F.col("city").isNull().alias("unnamed"), "city", line.alias("line"))
+    cities = m.city_stats(store, periods).groupBy("start_date", "end_date").agg(F.sort_array(F.collect_list(place)).alias("cities"))
+    head = F.array(
+        F.lit("Weekly Business Report"),
+        F.concat_ws(" - ", F.concat(F.lit("Period: "), F.col("start_date").cast("string")), F.col("end_date").cast("string")),
+        F.concat(F.lit("WAU: "), whole(F.col("wau")), F.lit(" "), F.col("change_label")),
+        F.concat(F.lit("Total Revenue: "), money(F.col("total_revenue"))),
+        F.lit("Revenue by City (7d)"),
+    )
+    both = m.weekly_summary(store, periods).join(cities, ["start_date", "end_date"], "left")
+    lines = F.concat(head, F.coalesce(F.col("cities.line"), F.array().cast("array<string>")))
+    return both.select("start_date", "end_date", F.array_join(lines, "\n").alias("text"))
+
+
 def report_catalog(report_log: DataFrame) -> DataFrame:
     """Every logged period with its sorted distinct files, report count and last time."""
     rows = report_log.dropDuplicates(["id"])

@@ -6,8 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators import catalog as c
-from shoplens.sources.sinks import run_folder
-from shoplens.sources.store import Store
+from shoplens.plans.loading import new_run
+from shoplens.plans.quality import gate
+from shoplens.sources.sinks import read_parquet_or_empty, run_folder
+from shoplens.sources.store import SCHEMAS, Store
+
+#: What a load of the feed writes.
+CATALOG = {
+    "names": "dimension STRING, id BIGINT, name STRING",
+    "products": "feed_id BIGINT, id BIGINT, name STRING, brand_id BIGINT, category_id BIGINT, price DECIMAL(10,2)",
+    "quarantine": f"{SCHEMAS['catalog_feed']}, rules ARRAY<STRING>",
+}
 
 
 def insert_missing_names(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -46,35 +55,32 @@ def assign_product_ids(spark: SparkSession, source: str) -> DataFrame:
     return c.number_products(feed, store["products"]).select("feed_id", "product_id")
 
 
-def load_catalog_feed(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def load_catalog_feed(spark: SparkSession, source: str, target: str | None = None, strict: bool = False) -> DataFrame:
     """Load the feed into the catalogue: quarantine bad rows, add new names and products.
 
-    Every output is staged first; only when all of them are computed are the
-    new brands, categories and products appended to ``<target>`` (a new run
-    folder by default) and the failing rows written to its quarantine table.
-    Returns the new product rows.
+    Each load writes a folder of its own below ``target`` (a new run folder by
+    default) and is listed there once all of it is written.  ``loaded_catalog``
+    reads the listed ones only, so a load that fails adds nothing and is simply
+    run again.  Feed rows of earlier loads are skipped.  With ``strict``, nothing
+    is written if any store rule is broken.  Returns the new product rows.
     """
-    store = Store.read(spark, source)
-    target = target or run_folder(spark, "catalog")
-    stage = run_folder(spark, "catalog-staging")
+    target, run = target or run_folder(spark, "catalog"), new_run()
+    store = loaded_catalog(spark, source, target)
+    if strict:
+        gate(spark, store)
     feed = c.distinct_feed(store["catalog_feed"])
+    for table in ("products", "quarantine"):
+        feed = feed.join(_loaded(spark, target, table).select("feed_id"), "feed_id", "left_anti")
 
     failures = c.feed_failures(feed)
-    failures.groupBy("feed_id").agg(F.sort_array(F.collect_set("rule")).alias("rules")).join(
-        feed, "feed_id"
-    ).write.mode("overwrite").parquet(f"{stage}/quarantine")
+    rules = failures.groupBy("feed_id").agg(F.sort_array(F.collect_set("rule")).alias("rules"))
+    rules.join(feed, "feed_id").write.parquet(f"{target}/{run}/quarantine")
     passing = feed.join(failures.select("feed_id").distinct(), "feed_id", "left_anti")
 
-    names = c.insert_missing_names(passing, store["brands"], store["categories"])
-    names.write.mode("overwrite").parquet(f"{stage}/names")
-    names = spark.read.parquet(f"{stage}/names")
-    brands = store["brands"].select("id", "name").unionByName(
-        names.where(F.col("dimension") == "brand").select("id", "name")
-    )
-    categories = store["categories"].select("id", "name").unionByName(
-        names.where(F.col("dimension") == "category").select("id", "name")
-    )
-    resolved = c.resolve_names(passing, brands, categories)
+    c.insert_missing_names(passing, store["brands"], store["categories"]).write.parquet(f"{target}/{run}/names")
+    names = spark.read.schema(CATALOG["names"]).parquet(f"{target}/{run}/names")
+    known = {table: _with_names(store[table], names, dimension) for dimension, _, table in c.DIMENSIONS}
+    resolved = c.resolve_names(passing, known["brands"], known["categories"])
     products = c.number_products(resolved, store["products"]).select(
         "feed_id",
         F.col("product_id").alias("id"),
@@ -83,15 +89,26 @@ def load_catalog_feed(spark: SparkSession, source: str, target: str | None = Non
         "category_id",
         F.round("price", 2).cast("decimal(10,2)").alias("price"),
     )
-    products.write.mode("overwrite").parquet(f"{stage}/products")
+    products.write.parquet(f"{target}/{run}/products")
+    spark.createDataFrame([(run,)], "run_id STRING").coalesce(1).write.mode("append").parquet(f"{target}/catalog_loads")
+    return spark.read.schema(CATALOG["products"]).parquet(f"{target}/{run}/products")
 
-    added = spark.read.parquet(f"{stage}/products")
-    spark.read.parquet(f"{stage}/quarantine").write.mode("append").parquet(f"{target}/catalog_quarantine.parquet")
-    for dimension, _, table in c.DIMENSIONS:
-        names.where(F.col("dimension") == dimension).select("id", "name").write.mode("append").parquet(
-            f"{target}/{table}.parquet"
-        )
-    added.select("id", "name", "category_id", "brand_id", "price").write.mode("append").parquet(
-        f"{target}/products.parquet"
-    )
-    return added
+
+def loaded_catalog(spark: SparkSession, source: str, target: str) -> Store:
+    """The store of ``source`` with the brands, categories and products that complete loads added below ``target``."""
+    store, names = Store.read(spark, source), _loaded(spark, target, "names")
+    added = {table: _with_names(store[table], names, dimension) for dimension, _, table in c.DIMENSIONS}
+    products = store["products"].unionByName(_loaded(spark, target, "products").drop("feed_id"))
+    return store.replace(**added, products=products)
+
+
+def _loaded(spark: SparkSession, target: str, table: str) -> DataFrame:
+    """What all complete loads wrote to ``table``."""
+    runs = [r["run_id"] for r in read_parquet_or_empty(spark, f"{target}/catalog_loads", "run_id STRING").collect()]
+    if not runs:
+        return spark.createDataFrame([], CATALOG[table])
+    return spark.read.schema(CATALOG[table]).parquet(*[f"{target}/{run}/{table}" for run in runs])
+
+
+def _with_names(dimension: DataFrame, names: DataFrame, kind: str) -> DataFrame:
+    return dimension.select("id", "name").unionByName(names.where(F.col("dimension") == kind).select("id", "name"))

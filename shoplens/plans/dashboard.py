@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplens.operators import dashboard as d
+from shoplens.operators import sketches as k
+from shoplens.operators.metrics import within
+from shoplens.sources.sinks import run_folder, write_partitioned
 from shoplens.sources.store import Store
 
 
@@ -61,3 +65,35 @@ def weekly_retention(spark: SparkSession, source: str) -> DataFrame:
 def revenue_cube(spark: SparkSession, source: str) -> DataFrame:
     """Revenue, orders and buyers by month, city, category and brand, with all subtotals."""
     return d.revenue_cube(Store.read(spark, source))
+
+
+def store_activity_sketches(spark: SparkSession, source: str, target: str, months=None) -> None:
+    """Write a sketch of each day's active customers below ``target``, of all days or of the months starting on ``months``.
+
+    Months written again replace their earlier sketches.
+    """
+    store = Store.read(spark, source)
+    if months:
+        days = spark.createDataFrame([(day,) for day in months], "first DATE")
+        store = within(store, days.agg(F.min("first").alias("first"), F.last_day(F.max("first")).alias("last")))
+    sketches = k.activity_sketches(store).withColumn("month", F.trunc("date", "month"))
+    write_partitioned(sketches.where(F.col("month").isin(months)) if months else sketches, f"{target}/activity_sketches", ("month",))
+
+
+def active_users_of_ranges(spark: SparkSession, target: str, ranges: list[tuple] | None = None) -> DataFrame:
+    """Estimated active customers of any ranges of days, from the sketches below ``target`` alone.
+
+    By default, the ranges are the last 1, 3 and 12 months up to the end of each month.
+    """
+    sketches = spark.read.schema("date DATE, customers BINARY, month DATE").parquet(f"{target}/activity_sketches")
+    if ranges is None:
+        first, last = sketches.agg(F.min("date"), F.max("date")).first()
+        ranges = k.trailing_months(first, last, (1, 3, 12)) if first else []
+    return k.active_users(sketches, spark.createDataFrame(ranges, "start_date DATE, end_date DATE"))
+
+
+def active_users_of_months(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Store the sketches of all days, and give the active customers of the last 1, 3 and 12 months at each month's end."""
+    target = target or run_folder(spark, "sketches")
+    store_activity_sketches(spark, source, target)
+    return active_users_of_ranges(spark, target)

@@ -50,6 +50,10 @@ def store_reports(
     ``facts`` are daily figures over all rows, if they are at hand already.
     """
     run_id = "r" + uuid.uuid4().hex
+    write_partitioned(r.with_label(m.weekly_series(store, periods, facts, as_of_end)), f"{target}/series", ("label",))
+    cities = r.with_label(m.city_stats(store, periods, as_of_end=as_of_end)).withColumn("run_id", F.lit(run_id))
+    write_partitioned(cities, f"{target}/cities", ("label", "run_id"), mode="append")
+    # Last, as its row names the run whose cities are current.
     summary = r.with_label(m.weekly_summary(store, periods, as_of_end=as_of_end)).withColumn(
         "run_id", F.lit(run_id)
     )
@@ -57,9 +61,6 @@ def store_reports(
     written = spark.read.parquet(f"{target}/summary").join(
         periods.select("start_date", "end_date").distinct(), ["start_date", "end_date"], "left_semi"
     )
-    write_partitioned(r.with_label(m.weekly_series(store, periods, facts, as_of_end)), f"{target}/series", ("label",))
-    cities = r.with_label(m.city_stats(store, periods, as_of_end=as_of_end)).withColumn("run_id", F.lit(run_id))
-    write_partitioned(cities, f"{target}/cities", ("label", "run_id"), mode="append")
     return written.select(*SUMMARY_COLUMNS)
 
 
@@ -151,6 +152,12 @@ def write_report_log(
     return append_report_log(spark, store, periods, log_path, root, now)
 
 
+def weekly_digest(spark: SparkSession, source: str, epoch=EPOCH, through=None) -> DataFrame:
+    """A message for each closed week, ready to send."""
+    store = Store.read(spark, source)
+    return r.weekly_digest(store, r.closed_weeks(store, epoch, through))
+
+
 def report_catalog(spark: SparkSession, source: str) -> DataFrame:
     """Every reported period with its files and last generation time, from the report log."""
     return r.report_catalog(Store.read(spark, source)["report_logs"]).orderBy("start_date", "end_date")

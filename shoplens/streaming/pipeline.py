@@ -16,8 +16,8 @@ micro-batch to ``foreachBatch``, which
 
 Steps 2 to 4 each keep one output current and can be left out.  Copies of a row
 share its load date, so only earlier batches with the same load dates are
-searched for them: the work of a batch doesn't grow with the views and lines
-stored before it.
+searched for them.  Lines find their order's date in an index kept by ranges of
+order ids.  So the work of a batch doesn't grow with the rows stored before it.
 
 No streaming state is held: watermarks do not accept zone-less timestamps
 and streams cannot count distinct values exactly.  Instead every write of a
@@ -30,7 +30,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.dates import EPOCH
@@ -52,6 +52,13 @@ KPIS = "date DATE, dau BIGINT, views BIGINT, orders BIGINT, conversion_rate DOUB
 OUTPUTS = ("kpis", "alerts", "reports")
 DAYS = "date DATE, batch_id BIGINT"
 WEEKS = "start_date DATE, end_date DATE, batch_id BIGINT"
+ORDER_DATES = "order_id BIGINT, event_date DATE"
+#: Orders of this many successive ids share a folder of the index of order dates.
+ORDERS_PER_FOLDER = 1 << 20
+
+
+def _order_folder(order_id: Column) -> Column:
+    return F.floor(order_id / ORDERS_PER_FOLDER)
 
 
 def _envelope(df: DataFrame, table: str) -> DataFrame:
@@ -184,18 +191,14 @@ class StreamStore:
             dated = incoming[table].join(earlier(table), "id", "left_anti").withColumn("event_date", F.to_date(TIMESTAMPS[table]))
             self._write(dated.withColumn("batch_id", bid), f"store/{table}", "event_date", "batch_id")
 
+            if table == "shop_orders":
+                self._index_orders(dated, bid)
+
         # Lines take their order's date, or wait for it.
         waiting = self.undated_items(before=batch_id)
         new_items = incoming["order_items"].join(earlier("order_items").union(waiting.select("id")), "id", "left_anti")
         lines = self._stage(new_items.unionByName(waiting), "lines", batch_id)
-        # Only the orders these lines refer to are de-duplicated and joined.
-        order_dates = (
-            self.stored("shop_orders")
-            .where(F.col("event_date").isNotNull())
-            .select(F.col("id").alias("order_id"), "event_date")
-            .join(lines.select("order_id").distinct(), "order_id", "left_semi")
-            .dropDuplicates(["order_id"])
-        )
+        order_dates = self.order_dates(lines).dropDuplicates(["order_id"])
         dated = self._stage(lines.join(order_dates, "order_id", "left").withColumn("batch_id", bid), "dated", batch_id)
         columns = [c.split()[0] for c in SCHEMAS["order_items"].split(", ")]
         resolved = dated.where(F.col("event_date").isNotNull())
@@ -207,6 +210,23 @@ class StreamStore:
         self._write(self.spark.createDataFrame([row], PROGRESS), "progress", "batch_id")
         return {*span["days"], *(r["event_date"] for r in resolved.select("event_date").distinct().collect())}
 
+    def _index_orders(self, orders: DataFrame, batch_id: Column) -> None:
+        """Add the batch's dated orders to the index, an id and a date each, in folders by range of ids."""
+        dates = orders.where(F.col("event_date").isNotNull()).select(
+            F.col("id").alias("order_id"), "event_date", _order_folder(F.col("id")).alias("orders"), batch_id.alias("batch_id")
+        )
+        write_partitioned(dates, self.path("order_dates"), ("orders", "batch_id"))
+
+    def order_dates(self, lines: DataFrame) -> DataFrame:
+        """``(order_id, event_date)`` from the index folders that hold the orders of ``lines``.
+
+        Successive orders arrive within a few batches, so a folder stays small and
+        new lines need few of them, however many orders are stored.
+        """
+        folders = lines.select(_order_folder(F.col("order_id")).alias("orders")).distinct().where("orders is not null").collect()
+        wanted = ",".join(str(r["orders"]) for r in folders)
+        return read_parquet_or_empty(self.spark, f"{self.path('order_dates')}/orders={{{wanted}}}/*", ORDER_DATES)
+
     def _refresh_kpis(self, touched: set[dt.date], calendar: list[dt.date], batch_id: int) -> None:
         """Recompute the KPI rows of touched days and of days without a row; their months keep all other rows."""
         known = self._read("kpis", KPIS)
