@@ -16,6 +16,7 @@ apart, so no task holds more than a part.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -44,26 +45,56 @@ def balanced_centroids(points: np.ndarray, lists: int) -> np.ndarray:
     return np.unique([g.mean(0) for g in groups], axis=0)
 
 
-def choose_lists(vectors: DataFrame, centroids: np.ndarray, ratio: float, most: int | None = None) -> DataFrame:
+class ListGraph(NamedTuple):
+    """Centroids, and for each the ones it is linked to: its nearest and some far ones."""
+
+    centroids: np.ndarray
+    links: np.ndarray
+
+
+def linked(centroids: np.ndarray, near: int = 24, far: int = 8) -> ListGraph:
+    """A graph in which near centroids lead to one another, and far links keep any part from being cut off."""
+    square, links = (centroids**2).sum(1), []
+    near = min(near, len(centroids))
+    for at in range(0, len(centroids), 1000):
+        gaps = square - 2 * centroids[at : at + 1000] @ centroids.T
+        links.append(np.argpartition(gaps, near - 1, 1)[:, :near])
+    chance = np.random.default_rng(0)
+    return ListGraph(centroids, np.hstack([np.concatenate(links), chance.integers(0, len(centroids), (len(centroids), far))]))
+
+
+def near_lists(point: np.ndarray, graph: ListGraph, ratio: float, width: int = 48) -> tuple[np.ndarray, np.ndarray]:
+    """Lists whose centroids the search finds within ``ratio`` of the nearest one's distance, with their distances.
+
+    Best first: the links of the ``width`` nearest centroids so far, and of all within the ratio, are followed until they lead to none that is new.
+    """
+    gaps, followed = np.full(len(graph.centroids), np.inf), np.zeros(len(graph.centroids), bool)
+    new = np.arange(0, len(gaps), len(gaps) // 16 + 1)
+    while len(new):
+        apart = ((graph.centroids[new] - point) ** 2).sum(1)
+        # Centroids of equal vectors differ by rounding only; all of them are at distance 0.
+        gaps[new] = np.sqrt(np.where(apart < 1e-12 * (point @ point), 0, apart))
+        widest = np.partition(gaps, width - 1)[width - 1] if width < len(gaps) else np.inf
+        ahead = np.flatnonzero((gaps <= max(ratio * gaps.min(), widest)) & ~followed & (gaps < np.inf))
+        followed[ahead] = True
+        new = np.unique(graph.links[ahead])
+        new = new[gaps[new] == np.inf]
+    found = np.flatnonzero(gaps <= ratio * gaps.min())
+    return found, gaps[found]
+
+
+def choose_lists(vectors: DataFrame, graph: ListGraph, ratio: float, most: int | None = None) -> DataFrame:
     """``vectors`` (``id``, ``v``) once for each list, or each of the ``most`` nearest, within ``ratio`` of the nearest one's distance."""
-    most = min(most or len(centroids), len(centroids))
-    step = min(1000, 20_000 // most + 1)
-    square = (centroids**2).sum(1)
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, step):
-                part = batch.slice(at, step)
-                matrix = part.column("v").flatten().to_numpy().reshape(part.num_rows, -1)
-                both = (matrix**2).sum(1)[:, None] + square
-                apart = both - 2 * matrix @ centroids.T
-                # Centroids of equal vectors differ by rounding only; all of them are at distance 0.
-                gaps = np.sqrt(np.where(apart < 1e-12 * both, 0, apart))
-                lists = np.argpartition(gaps, most - 1, 1)[:, :most]
-                gaps = np.take_along_axis(gaps, lists, 1)
-                row, place = np.nonzero(gaps <= ratio * gaps.min(1, keepdims=True))
-                taken = part.take(pa.array(row))
-                yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(lists[row, place])], ["id", "v", "list"])
+            for at in range(0, batch.num_rows, 200):
+                part, chosen = batch.slice(at, 200), []
+                for point in part.column("v").flatten().to_numpy().reshape(part.num_rows, -1):
+                    lists, gaps = near_lists(point, graph, ratio)
+                    chosen.append(lists[np.argsort(gaps, kind="stable")[:most]])
+                taken = part.take(pa.array(np.repeat(np.arange(len(chosen)), [len(c) for c in chosen])))
+                yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(np.concatenate(chosen))], ["id", "v", "list"])
 
     return vectors.select("id", "v").mapInArrow(choose, "id long, v array<double>, list long")
 
@@ -102,14 +133,14 @@ def search(
         return valid.select(F.col("id").alias("query_id"), F.lit(1).alias("rank"), F.col("id").alias("vec_id"), F.lit(0.0).alias("score"))
     valid = valid.filter(F.size("v") == widths[0]["width"])
     sample = np.array([r["v"] for r in bounded_sample(valid.select("id", "v"), "id", sample_rows).collect()])
-    centroids = balanced_centroids(sample, min(most_lists, widths[0]["count"] // list_rows + 1, len(sample) // 8 + 1))
+    graph = linked(balanced_centroids(sample, min(most_lists, widths[0]["count"] // list_rows + 1, len(sample) // 8 + 1)))
 
-    stored = staged(choose_lists(valid, centroids, replicate_within, 4), "neighbours")
+    stored = staged(choose_lists(valid, graph, replicate_within, 4), "neighbours")
     parts = stored.groupBy("list").count().select("list", F.ceil(F.col("count") / part_rows).alias("parts"))
     # One number for each list, of which there are at most ``most_lists``.
     parts = F.broadcast(parts)
     stored = stored.join(parts, "list").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
-    asked = choose_lists(valid.filter("is_query"), centroids, read_within).join(parts, "list")
+    asked = choose_lists(valid.filter("is_query"), graph, read_within).join(parts, "list")
     asked = asked.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
     asked = blocks(asked.withColumn("group", F.pmod(F.xxhash64("id"), F.lit(widths[0]["queries"] // group_queries + 1))), ["list", "part", "group"], "queries")
     met = blocks(stored, ["list", "part"], "stored").join(asked, ["list", "part"]).select("stored", "queries")
