@@ -191,3 +191,63 @@ def view_to_purchase(store: Store) -> DataFrame:
     days = same_day.unionByName(last_views, allowMissingColumns=True).withColumn("day", F.unix_date("day"))
     found = days.withColumn("viewed_at", F.coalesce("viewed_at", F.max("last_view").over(earlier))).where(F.col("item_id").isNotNull())
     return found.select("item_id", "order_id", "product_id", "viewed_at", F.timestamp_diff("SECOND", "viewed_at", "at").alias("seconds"))
+
+
+def cohort_revenue(store: Store) -> DataFrame:
+    """For the customers won in each month: how many bought in each month since, and what they have spent."""
+    orders = order_events(store).where("customer_id is not null").select("customer_id", F.trunc("date", "month").alias("month")).distinct()
+    lines = order_line_facts(store).where("customer_id is not null and order_date is not null")
+    spent = lines.groupBy("customer_id", F.trunc("order_date", "month").alias("month")).agg(F.sum("amount").alias("revenue"))
+    # One row for each customer and month with an order.
+    months = orders.join(spent, ["customer_id", "month"], "left")
+    months = months.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+    found = months.groupBy("cohort_month", "month").agg(F.count("*").alias("buyers"), F.sum("revenue").alias("revenue"))
+    # From here on, there are no more rows than pairs of months.
+    latest = F.max("month").over(Window.partitionBy())
+    cohorts = found.withColumn("latest", latest).where(F.col("month") == F.col("cohort_month"))
+    cohorts = cohorts.select("cohort_month", F.col("buyers").alias("customers"), F.explode(F.expr("sequence(cohort_month, latest, interval 1 month)")).alias("month"))
+    so_far = Window.partitionBy("cohort_month").orderBy("month")
+    revenue = F.coalesce("revenue", F.lit(0)).cast(MONEY)
+    return cohorts.join(found, ["cohort_month", "month"], "left").select(
+        "cohort_month",
+        "month",
+        "customers",
+        F.coalesce("buyers", F.lit(0)).alias("buyers"),
+        revenue.alias("revenue"),
+        (F.sum(revenue).over(so_far).cast("double") / F.col("customers")).alias("revenue_per_customer"),
+    )
+
+
+def weekly_products(store: Store) -> DataFrame:
+    """Units and revenue at paid prices of each product and Monday week; the catalogue price where the paid one is missing."""
+    lines = order_line_facts(store).where("order_date is not null and quantity > 0")
+    paid = F.coalesce("price_at_purchase", "catalog_price") * F.col("quantity")
+    week = F.trunc("order_date", "week").alias("week_start")
+    return lines.groupBy(week, "category_id", "product_id").agg(F.sum("quantity").alias("units"), F.sum(paid).alias("revenue"))
+
+
+def revenue_change_drivers(weekly: DataFrame) -> DataFrame:
+    """Each category's change in revenue from week to week, split into prices, volume and mix.
+
+    Prices count for products sold in both weeks, volume at the average revenue of
+    a unit before.  The rest is the mix, with new and vanished products.  The three
+    add up to the change.  ``weekly`` is what ``weekly_products`` returns.
+    """
+    first, last = weekly.agg(F.min("week_start"), F.max("week_start")).first()
+    zero, key = F.lit(0), ["week_start", "category_id", "product_id"]
+    now = weekly.select(*key, zero.alias("u0"), zero.alias("r0"), F.col("units").alias("u1"), F.col("revenue").alias("r1"))
+    before = weekly.select(F.date_add("week_start", 7).alias("week_start"), *key[1:], F.col("units").alias("u0"), F.col("revenue").alias("r0"), zero.alias("u1"), zero.alias("r1"))
+    sums = [F.sum(c).alias(c) for c in ("u0", "r0", "u1", "r1")]
+    products = now.union(before).where((F.col("week_start") > F.lit(first)) & (F.col("week_start") <= F.lit(last))).groupBy(*key).agg(*sums)
+    r0, r1 = F.col("r0").cast("double"), F.col("r1").cast("double")
+    price = F.when((F.col("u0") > 0) & (F.col("u1") > 0), r1 - F.col("u1") * r0 / F.col("u0")).otherwise(0.0)
+    found = products.groupBy("week_start", "category_id").agg(F.sum(price).alias("price"), *sums)
+    volume = F.when(F.col("u0") > 0, (F.col("u1") - F.col("u0")) * r0 / F.col("u0")).otherwise(r1)
+    found = found.withColumn("volume", volume).withColumn("mix", r1 - r0 - F.col("price") - F.col("volume"))
+    return found.select(
+        "week_start",
+        "category_id",
+        F.col("r0").cast(MONEY).alias("previous_revenue"),
+        F.col("r1").cast(MONEY).alias("revenue"),
+        *[F.when(F.abs(c) < 0.005, 0.0).otherwise(F.col(c)).alias(f"{c}_effect") for c in ("price", "volume", "mix")],
+    )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.dates import GRAINS, day_sequence, period_spine, period_start
 from shoplens.operators import metrics as m
+from shoplens.sources.sinks import run_folder
 from shoplens.sources.store import Store
 
 MONEY = m.MONEY
@@ -186,9 +187,13 @@ def popularity(
             F.coalesce(F.sum("revenue"), F.lit(0)).cast(MONEY).alias("revenue"),
         )
     )
-    ranked = competition_rank(combined, "units")
     if by == "product":
-        return ranked.select("product_id", "views", "units", "orders", "revenue", "rank")
+        # Written first, so that ranking doesn't read the facts again.
+        path = f"{run_folder(store.spark, 'popularity')}/rows"
+        combined.write.parquet(path)
+        return competition_rank(store.spark.read.parquet(path), "units").select("product_id", "views", "units", "orders", "revenue", "rank")
+    # Categories and brands are few enough for one sort.
+    ranked = combined.withColumn("rank", F.rank().over(Window.orderBy(F.desc("units"))))
     dim = store["categories" if by == "category" else "brands"].select(
         F.col("id").alias(key), F.col("name").alias(f"{by}_name")
     )

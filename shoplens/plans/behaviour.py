@@ -45,3 +45,15 @@ def kpi_anomalies(spark: SparkSession, source: str, window: int = 28, factor: fl
 def view_to_purchase(spark: SparkSession, source: str) -> DataFrame:
     """How long before ordering a product customers last looked at it, for each order line."""
     return b.view_to_purchase(Store.read(spark, source))
+
+
+def cohort_revenue(spark: SparkSession, source: str) -> DataFrame:
+    """What the customers won in each month have spent since, to judge what a new customer is worth."""
+    return b.cohort_revenue(Store.read(spark, source))
+
+
+def revenue_change_drivers(spark: SparkSession, source: str) -> DataFrame:
+    """Why each category's revenue changed from one week to the next: prices, volume or mix."""
+    path = f"{run_folder(spark, 'weekly-products')}/rows"
+    b.weekly_products(Store.read(spark, source)).write.parquet(path)
+    return b.revenue_change_drivers(spark.read.parquet(path))

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from shoplens.operators import catalog
@@ -153,3 +154,23 @@ def test_gate_passes_a_clean_store_and_stops_a_broken_one(spark, data_dir, scrat
         assert spark.read.parquet(path).count() > 0
     else:
         raise AssertionError("a store with broken rules passed the gate")
+
+
+def test_a_stopped_order_load_adds_nothing_twice(spark, scratch, monkeypatch):
+    headers = spark.createDataFrame([(1, 7, ts(9)), (2, 8, ts(10))], "order_ref BIGINT, customer_id BIGINT, order_timestamp TIMESTAMP_NTZ")
+    lines = spark.createDataFrame([(1, 1, 1, 1), (2, 2, 1, 2)], "line_ref BIGINT, order_ref BIGINT, product_id BIGINT, quantity INT")
+    lines = lines.withColumn("price_at_purchase", F.lit(None).cast("decimal(10,2)"))
+    products, write = fixture_store(spark)["products"], loading.write_partitioned
+
+    def stopped(rows, path, columns):
+        if path.endswith("shop_orders"):
+            raise OSError("stopped")
+        write(rows, path, columns)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(loading, "write_partitioned", stopped)
+        with pytest.raises(OSError):
+            loading.load_orders(spark, headers, lines, products, 100, scratch)
+    for _ in range(2):
+        loading.load_orders(spark, headers, lines, products, 100, scratch)
+    assert [spark.read.parquet(f"{scratch}/{t}").count() for t in ("shop_orders", "order_items")] == [2, 2]
