@@ -112,3 +112,12 @@ def _loaded(spark: SparkSession, target: str, table: str) -> DataFrame:
 
 def _with_names(dimension: DataFrame, names: DataFrame, kind: str) -> DataFrame:
     return dimension.select("id", "name").unionByName(names.where(F.col("dimension") == kind).select("id", "name"))
+
+
+def match_feed_names(spark: SparkSession, source: str, max_distance: int = 2) -> DataFrame:
+    """For each brand or category name of the feed that isn't stored, the stored one that was probably meant."""
+    store, found = Store.read(spark, source), []
+    for dimension, column, table in c.DIMENSIONS:
+        names = c.unknown_names(store["catalog_feed"], store[table], column)
+        found.append(c.closest_names(names, store[table], max_distance).select(F.lit(dimension).alias("dimension"), "*"))
+    return found[0].union(found[1])
