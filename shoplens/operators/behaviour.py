@@ -150,16 +150,21 @@ def _median(ordered: Column, size: int) -> Column:
     return (F.get(ordered, F.lit((size - 1) // 2)) + F.get(ordered, F.lit(size // 2))) / 2
 
 
+def _kpi_values(kpis: DataFrame) -> DataFrame:
+    """``(date, metric, value)``: a row for each day and KPI."""
+    metrics = {"DAU": "dau", "Conversion Rate": "conversion_rate", "Orders": "orders", "Revenue": "revenue"}
+    values = [F.struct(F.lit(name).alias("metric"), F.col(c).cast("double").alias("value")) for name, c in metrics.items()]
+    return kpis.select("date", F.inline(F.array(*values)))
+
+
 def kpi_anomalies(kpis: DataFrame, window: int = 28, factor: float = 3.0) -> DataFrame:
     """Days whose KPI is further from the median of the ``window`` days before than ``factor`` times their spread.
 
     The spread is the median distance from that median.  ``kpis`` has a row for
     every day, so each metric's window is as long as the calendar at most.
     """
-    metrics = {"DAU": "dau", "Conversion Rate": "conversion_rate", "Orders": "orders", "Revenue": "revenue"}
-    values = [F.struct(F.lit(name).alias("metric"), F.col(c).cast("double").alias("value")) for name, c in metrics.items()]
     before = Window.partitionBy("metric").orderBy("date").rowsBetween(-window, -1)
-    days = kpis.select("date", F.inline(F.array(*values))).withColumn("history", F.sort_array(F.collect_list("value").over(before)))
+    days = _kpi_values(kpis).withColumn("history", F.sort_array(F.collect_list("value").over(before)))
     days = days.where(F.size("history") == window).withColumn("baseline", _median(F.col("history"), window))
     distances = F.sort_array(F.transform("history", lambda v: F.abs(v - F.col("baseline"))))
     days = days.withColumn("spread", _median(distances, window))
@@ -168,6 +173,84 @@ def kpi_anomalies(kpis: DataFrame, window: int = 28, factor: float = 3.0) -> Dat
     return days.where(far).select("date", "metric", "value", "baseline", "spread", direction.alias("direction"))
 
 
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
+def kpi_shifts(kpis: DataFrame, weeks: int = 4, factor: float = 1.0) -> DataFrame:
+    """Days from which a KPI stays at another level: its mean over ``weeks`` weeks differs from that of the weeks before.
+
+    The difference must exceed ``factor`` times the noise, which is how far values
+    lie from their own side's mean for that weekday.  So a weekly pattern is neither
+    noise nor a shift.  Of candidates less than ``weeks`` weeks apart, the greatest
+    change stays.  ``kpis`` has a row for every day.
+    """
+    size = 7 * weeks
+    in_order = Window.partitionBy("metric").orderBy("date")
+    days = _kpi_values(kpis)
+    days = days.withColumn("before", F.collect_list("value").over(in_order.rowsBetween(-size, -1)))
+    days = days.withColumn("after", F.collect_list("value").over(in_order.rowsBetween(0, size - 1)))
+    days = days.where((F.size("before") == size) & (F.size("after") == size))
+
+    squares = F.lit(0.0)
+    for side in ("before", "after"):
+        weekdays = F.array(*[sum(F.get(side, F.lit(day + 7 * week)) for week in range(weeks)) / weeks for day in range(7)])
+        days = days.withColumn("weekdays", weekdays)
+        squares += _total(F.transform(side, lambda value, i: F.pow(value - F.get("weekdays", i % 7), F.lit(2.0))))
+        days = days.withColumn(f"level_{side}", _total(F.col(side)) / size).withColumn("squares", squares)
+        squares = F.col("squares")
+    change = F.abs(F.col("level_after") - F.col("level_before"))
+    candidates = days.withColumn("change", change).where((change > factor * F.sqrt(F.col("squares") / (2 * size))) & (change > 1e-9))
+
+    # The greatest change comes first, and the earliest day of equal ones.
+    candidates = candidates.withColumn("day", F.unix_date("date"))
+    strength = F.struct("change", -F.col("day"))
+    near = Window.partitionBy("metric").orderBy("day").rangeBetween(1 - size, size - 1)
+    shifts = candidates.withColumn("strongest", F.max(strength).over(near)).where(F.col("strongest") == strength)
+    direction = F.when(F.col("level_after") > F.col("level_before"), "up").otherwise("down")
+    return shifts.select("date", "metric", "level_before", "level_after", direction.alias("direction"))
+
+
+def conversion_by_channel(store: Store, hours: int = 24) -> DataFrame:
+    """Per day and traffic source: views, orders, conversion and revenue.
+
+    A view or order belongs to its customer's latest entry into the shop, up to
+    ``hours`` hours before.  Without one, or without a named channel, the channel is
+    NULL.  Events are compared with entries within each customer's hour, with the
+    last entry before that hour at hand, so no task needs all events of a customer.
+    """
+    hour = ["customer_id", "date", "hour"]
+
+    def timed(rows: DataFrame, column: str, *columns: Column) -> DataFrame:
+        rows = rows.withColumn("at", F.col(column)).where("at is not null")
+        return rows.select("customer_id", F.to_date("at").alias("date"), F.hour("at").alias("hour"), "at", "id", *columns)
+
+    spent = order_line_facts(store).groupBy(F.col("order_id").alias("id")).agg(F.sum("amount").alias("amount"))
+    views = timed(store["product_views"], "view_timestamp", F.lit(0).alias("ordered"))
+    orders = timed(store["shop_orders"].join(spent, "id", "left"), "order_timestamp", F.lit(1).alias("ordered"), F.col("amount"))
+    entries = store["site_entries"].where("customer_id is not null")
+    entries = timed(entries, "entry_timestamp", F.struct("at", "id", "channel").alias("entry"))
+    rows = views.unionByName(orders, allowMissingColumns=True).unionByName(entries, allowMissingColumns=True)
+
+    # On equal times, the entry counts as earlier: the window takes in all rows of the same time.
+    so_far = Window.partitionBy(*hour).orderBy("at")
+    events = rows.withColumn("entry", F.max("entry").over(so_far)).where("ordered is not null").dropDuplicates([*hour, "ordered", "id"])
+    earlier = Window.partitionBy("customer_id").orderBy("date", "hour").rowsBetween(Window.unboundedPreceding, -1)
+    last = rows.where("customer_id is not null").groupBy(*hour).agg(F.max("entry").alias("last"))
+    last = last.select(*hour, F.max("last").over(earlier).alias("earlier"))
+    events = events.join(last, hour, "left").withColumn("entry", F.coalesce("entry", "earlier"))
+
+    name = F.lower(F.regexp_replace("entry.channel", r"^\s+|\s+$", ""))
+    recent = F.col("at") <= F.col("entry.at") + F.make_dt_interval(hours=F.lit(hours))
+    channel = F.when(recent & (name != ""), name)
+    counts = events.groupBy("date", channel.alias("channel")).agg(
+        F.count(F.when(F.col("ordered") == 0, 1)).alias("views"),
+        F.sum("ordered").alias("orders"),
+        F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY).alias("revenue"),
+    )
+    return counts.select("date", "channel", "views", "orders", conversion_rate(F.col("orders"), F.col("views")).alias("conversion_rate"), "revenue")
+
+
 def view_to_purchase(store: Store) -> DataFrame:
     """Each order line with the customer's last view of its product up to the order, and the seconds in between.
 

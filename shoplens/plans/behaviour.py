@@ -42,6 +42,16 @@ def kpi_anomalies(spark: SparkSession, source: str, window: int = 28, factor: fl
     return b.kpi_anomalies(m.daily_kpis(Store.read(spark, source)), window, factor)
 
 
+def kpi_shifts(spark: SparkSession, source: str, weeks: int = 4, factor: float = 1.0) -> DataFrame:
+    """Days since which a KPI has stayed at a new level, unlike single odd days and the usual weekly pattern."""
+    return b.kpi_shifts(m.daily_kpis(Store.read(spark, source)), weeks, factor)
+
+
+def conversion_by_channel(spark: SparkSession, source: str, hours: int = 24) -> DataFrame:
+    """Daily views, orders, conversion and revenue of each traffic source, to judge what brings buyers."""
+    return b.conversion_by_channel(Store.read(spark, source), hours)
+
+
 def view_to_purchase(spark: SparkSession, source: str) -> DataFrame:
     """How long before ordering a product customers last looked at it, for each order line."""
     return b.view_to_purchase(Store.read(spark, source))

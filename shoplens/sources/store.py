@@ -27,6 +27,7 @@ SCHEMAS: dict[str, str] = {
         "id BIGINT, order_id BIGINT, product_id BIGINT, quantity INT, "
         "price_at_purchase DECIMAL(10,2), load_date DATE"
     ),
+    "site_entries": "id BIGINT, customer_id BIGINT, entry_timestamp TIMESTAMP_NTZ, channel STRING, load_date DATE",
     "catalog_feed": (
         "feed_id BIGINT, received_at TIMESTAMP_NTZ, product_name STRING, "
         "brand_name STRING, category_name STRING, price DOUBLE"

@@ -10,7 +10,7 @@ import duckdb
 
 STORE_TABLES = (
     "customers", "brands", "categories", "products", "product_views",
-    "shop_orders", "order_items", "catalog_feed", "report_logs",
+    "shop_orders", "order_items", "catalog_feed", "report_logs", "site_entries",
 )
 
 
