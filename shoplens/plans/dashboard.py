@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoplens.operators import dashboard as d
 from shoplens.operators import sketches as k
 from shoplens.operators.metrics import within
-from shoplens.sources.sinks import run_folder, write_partitioned
+from shoplens.sources.sinks import read_parquet_or_empty, run_folder, write_partitioned
 from shoplens.sources.store import Store
 
 
@@ -67,17 +67,18 @@ def revenue_cube(spark: SparkSession, source: str) -> DataFrame:
     return d.revenue_cube(Store.read(spark, source))
 
 
-def store_activity_sketches(spark: SparkSession, source: str, target: str, months=None) -> None:
-    """Write a sketch of each day's active customers below ``target``, of all days or of the months starting on ``months``.
-
-    Months written again replace their earlier sketches.
-    """
+def store_activity_sketches(spark: SparkSession, source: str, target: str, days=None) -> None:
+    """Write a sketch of each day's active customers below ``target``, of all days or of ``days`` only, as after late rows."""
     store = Store.read(spark, source)
-    if months:
-        days = spark.createDataFrame([(day,) for day in months], "first DATE")
-        store = within(store, days.agg(F.min("first").alias("first"), F.last_day(F.max("first")).alias("last")))
-    sketches = k.activity_sketches(store).withColumn("month", F.trunc("date", "month"))
-    write_partitioned(sketches.where(F.col("month").isin(months)) if months else sketches, f"{target}/activity_sketches", ("month",))
+    if days:
+        wanted = spark.createDataFrame([(day,) for day in days], "date DATE")
+        store = within(store, wanted.agg(F.min("date").alias("first"), F.max("date").alias("last")))
+    sketches = k.activity_sketches(store)
+    write_partitioned(sketches.where(F.col("date").isin(list(days))) if days else sketches, f"{target}/activity_sketches", ("date",))
+
+
+def _activity_sketches(spark: SparkSession, target: str) -> DataFrame:
+    return read_parquet_or_empty(spark, f"{target}/activity_sketches", "customers BINARY, date DATE")
 
 
 def active_users_of_ranges(spark: SparkSession, target: str, ranges: list[tuple] | None = None) -> DataFrame:
@@ -85,7 +86,7 @@ def active_users_of_ranges(spark: SparkSession, target: str, ranges: list[tuple]
 
     By default, the ranges are the last 1, 3 and 12 months up to the end of each month.
     """
-    sketches = spark.read.schema("date DATE, customers BINARY, month DATE").parquet(f"{target}/activity_sketches")
+    sketches = _activity_sketches(spark, target)
     if ranges is None:
         first, last = sketches.agg(F.min("date"), F.max("date")).first()
         ranges = k.trailing_months(first, last, (1, 3, 12)) if first else []
@@ -97,3 +98,16 @@ def active_users_of_months(spark: SparkSession, source: str, target: str | None
     target = target or run_folder(spark, "sketches")
     store_activity_sketches(spark, source, target)
     return active_users_of_ranges(spark, target)
+
+
+def active_users_any_range(spark: SparkSession, source: str, ranges: list[tuple] | None = None, target: str | None = None) -> DataFrame:
+    """Store the sketches of all days, and estimate the active customers of ``ranges``, (first day, last day) each.
+
+    By default, the ranges are all runs of successive calendar months of the history.
+    """
+    target = target or run_folder(spark, "sketches")
+    store_activity_sketches(spark, source, target)
+    if ranges is None:
+        first, last = _activity_sketches(spark, target).agg(F.min("date"), F.max("date")).first()
+        ranges = k.runs_of_months(first, last) if first else []
+    return active_users_of_ranges(spark, target, ranges)

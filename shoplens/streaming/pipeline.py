@@ -12,9 +12,11 @@ micro-batch to ``foreachBatch``, which
 3. evaluates the alert floors of every day that has closed (a row loaded
    more than ``grace`` days after it arrived) and logs each alert once;
 4. stores the weekly report of every Monday-to-Sunday week that has closed,
-   computed only from rows loaded by its Sunday, and logs it once.
+   computed only from rows loaded by its Sunday, and logs it once;
+5. stores the batch's most viewed products of each day, which together answer
+   for any range of days.
 
-Steps 2 to 4 each keep one output current and can be left out.  Copies of a row
+Steps 2 to 5 each keep one output current and can be left out.  Copies of a row
 share its load date, so only earlier batches with the same load dates are
 searched for them.  Lines find their order's date in an index kept by ranges of
 order ids.  So the work of a batch doesn't grow with the rows stored before it.
@@ -36,6 +38,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.dates import EPOCH
 from shoplens.operators import alerts as a
 from shoplens.operators import metrics as m
+from shoplens.operators import sketches
 from shoplens.plans.alerting import append_alerts, append_digests
 from shoplens.plans.reporting import append_report_log, store_reports
 from shoplens.sources.sinks import read_parquet_or_empty, write_partitioned
@@ -49,9 +52,10 @@ TIMESTAMPS = {"product_views": "view_timestamp", "shop_orders": "order_timestamp
 PROGRESS = "batch_id BIGINT, min_load_date DATE, max_load_date DATE, first_date DATE, last_date DATE"
 KPIS = "date DATE, dau BIGINT, views BIGINT, orders BIGINT, conversion_rate DOUBLE, revenue DECIMAL(38,2), month DATE"
 #: What a stream can keep current beside the stored facts.
-OUTPUTS = ("kpis", "alerts", "reports")
+OUTPUTS = ("kpis", "alerts", "reports", "products")
 DAYS = "date DATE, batch_id BIGINT"
 WEEKS = "start_date DATE, end_date DATE, batch_id BIGINT"
+VIEWED = "date DATE, product_id BIGINT, views BIGINT, batch_id BIGINT"
 ORDER_DATES = "order_id BIGINT, event_date DATE"
 #: Orders of this many successive ids share a folder of the index of order dates.
 ORDERS_PER_FOLDER = 1 << 20
@@ -158,6 +162,10 @@ class StreamStore:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         batch = self._stage(batch, "batch", batch_id)
         touched = self._ingest(batch, batch_id)
+        if "products" in self.outputs:
+            new_views = self.stored("product_views").where(F.col("batch_id") == batch_id)
+            viewed = sketches.viewed_products(new_views.select(F.col("event_date").alias("date"), "product_id"))
+            self._write(viewed.withColumn("batch_id", F.lit(batch_id).cast("bigint")), "viewed_products", "batch_id")
         seen = self.progress().agg(
             F.max("max_load_date").alias("max_load"), F.min("first_date").alias("first"), F.max("last_date").alias("last")
         ).first()
@@ -320,6 +328,17 @@ def daily_kpis_table(spark: SparkSession, target: str) -> DataFrame:
     )
 
 
+def top_products_table(spark: SparkSession, target: str, ranges: DataFrame | None = None, k: int = 10) -> DataFrame:
+    """The ``k`` most viewed products of each range (``start_date``, ``end_date``), by default of each month with views.
+
+    Only the summaries that the stream keeps are read.  No count lacks more than 0.1 % of the range's views.
+    """
+    viewed = read_parquet_or_empty(spark, f"{target.rstrip('/')}/viewed_products", VIEWED)
+    if ranges is None:
+        ranges = viewed.select(F.trunc("date", "month").alias("start_date"), F.last_day("date").alias("end_date"))
+    return sketches.top_products(viewed, ranges, k)
+
+
 def alert_log_table(spark: SparkSession, target: str) -> DataFrame:
     return read_parquet_or_empty(spark, f"{target.rstrip('/')}/alert_logs", SCHEMAS["alert_logs"])
 
