@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import behaviour as b
+from shoplens.operators import forecast as f
 from shoplens.operators import metrics as m
 from shoplens.sources.sinks import run_folder
 from shoplens.sources.store import Store
@@ -67,3 +70,19 @@ def revenue_change_drivers(spark: SparkSession, source: str) -> DataFrame:
     path = f"{run_folder(spark, 'weekly-products')}/rows"
     b.weekly_products(Store.read(spark, source)).write.parquet(path)
     return b.revenue_change_drivers(spark.read.parquet(path))
+
+
+def forecast_demand(spark: SparkSession, source: str, first_week: dt.date | None = None, weeks: int = 4) -> DataFrame:
+    """Units of each product expected in each of ``weeks`` weeks from the Monday ``first_week`` on, for restocking.
+
+    By default, these are the last ``weeks`` whole weeks of the history, so that
+    forecasts can be compared with what followed.
+    """
+    store = Store.read(spark, source)
+    if first_week is None:
+        latest = m.latest_activity_date(store).first()["latest_date"] or dt.date.today()
+        following = latest + dt.timedelta(days=1)
+        first_week = following - dt.timedelta(days=following.weekday() + 7 * weeks)
+    path = f"{run_folder(spark, 'past-sales')}/rows"
+    f.past_sales(store, first_week).write.parquet(path)
+    return f.forecast_demand(store["products"], spark.read.parquet(path), first_week, weeks)
