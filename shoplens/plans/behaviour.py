@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplens.operators import behaviour as b
 from shoplens.operators import forecast as f
 from shoplens.operators import metrics as m
+from shoplens.operators import recommend as r
 from shoplens.sources.sinks import run_folder
 from shoplens.sources.store import Store
 
@@ -86,3 +87,18 @@ def forecast_demand(spark: SparkSession, source: str, first_week: dt.date | None
     path = f"{run_folder(spark, 'past-sales')}/rows"
     f.past_sales(store, first_week).write.parquet(path)
     return f.forecast_demand(store["products"], spark.read.parquet(path), first_week, weeks)
+
+
+def recommend_products(spark: SparkSession, source: str, k: int = 10, as_of: dt.date | None = None) -> DataFrame:
+    """The ``k`` products that each customer is most likely to look at next, for personal pages and mails.
+
+    Only what happened before ``as_of`` counts.  By default, this leaves out the
+    last four weeks, so that the lists can be compared with what followed.
+    """
+    store = Store.read(spark, source)
+    if as_of is None:
+        as_of = (m.latest_activity_date(store).first()["latest_date"] or dt.date.today()) - dt.timedelta(days=27)
+    path = run_folder(spark, "interests")
+    r.viewed_products(store, as_of).write.parquet(f"{path}/viewed")
+    r.ordered_products(store, as_of).write.parquet(f"{path}/ordered")
+    return r.recommend_products(r.products_by_list(store), spark.read.parquet(f"{path}/viewed"), spark.read.parquet(f"{path}/ordered"), k)
