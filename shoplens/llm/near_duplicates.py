@@ -4,10 +4,11 @@ Texts with equal shingle sets are one class from the start.  For the others,
 SuperMinHash gives each set a signature: every shingle deals its ranks over the
 slots by a random permutation of its own, and the dealing stops as soon as no
 later rank can win a slot.  Classes whose signatures agree in a whole band are
-candidates.  Connected candidates come together in one task, or in several if
-they are many.  There, each text counts the shingles it shares with the others
-on full sets, and linked groups are joined at once.  Only a text's group leaves
-the task, never a list of pairs.
+candidates.  Connected candidates come together in one task.  There, each text
+counts the shingles it shares with the others on full sets, and linked groups are
+joined at once.  Only a text's group leaves the task, never a list of pairs.  If
+candidates are too many for one task, they meet representatives instead of each
+other, so that the work for a large group of copies grows with its size.
 
 Words are runs of anything but ASCII white space, with A-Z in lower case.  A
 text with fewer words than a shingle is one shingle; a text without words, or
@@ -144,23 +145,119 @@ def components(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
-def joined(ids: np.ndarray, texts: list[str], words: int, least_percent: int) -> np.ndarray:
-    """For each of these texts the smallest id that confirmed links lead to."""
+def joined(ids: np.ndarray, texts: list[str], words: int, least_percent: int, asked: np.ndarray | None = None, first: np.ndarray | None = None) -> pd.DataFrame:
+    """For each of these texts (``a``) the smallest id that confirmed links lead to (``b``).
+
+    Only links of texts in the mask ``asked`` are looked for (default: all).  With representatives in the
+    mask ``first``, ``loose`` tells which texts are linked with none of them, and ``visits`` names one of each
+    group that a text isn't in, but whose representatives are so close that it may be linked with their followers.
+    """
     sets = [shingles(t, words) for t in texts]
     sizes = np.array([len(s) for s in sets])
     shingle = np.unique(np.concatenate(sets), return_inverse=True)[1]
     # Which texts hold a shingle: those from ``begin`` of it to that of the next.
     holders = np.repeat(np.arange(len(ids)), sizes)[np.argsort(shingle, kind="stable")]
     begin = np.concatenate([[0], np.cumsum(np.bincount(shingle))])
-    group, at = np.arange(len(ids)), 0
-    for i, size in enumerate(sizes):
-        own = shingle[at : at + size]
-        at += size
+    starts = np.cumsum(sizes) - sizes
+    group = np.arange(len(ids))
+    loose, close = np.zeros(len(ids), bool), {}
+    for i in range(len(ids)) if asked is None else np.flatnonzero(asked):
+        own = shingle[starts[i] : starts[i] + sizes[i]]
         shared = np.bincount(np.concatenate([holders[begin[s] : begin[s + 1]] for s in own]), minlength=len(ids))
-        linked = np.unique(group[100 * shared >= least_percent * (sizes + size - shared)])
+        together = sizes + sizes[i] - shared
+        near = 100 * shared >= least_percent * together
+        linked = np.unique(group[near])
         if len(linked) > 1:
             group[np.isin(group, linked)] = linked[0]
-    return pd.Series(ids).groupby(group).transform("min").to_numpy()
+        if first is not None and not first[i]:
+            loose[i] = not near[first].any()
+            # Distances between sets add up: a text is at most twice as far from a representative as from its follower.
+            close[i] = np.flatnonzero(first & (100 * shared >= (2 * least_percent - 100) * together))
+    visits = [[] for _ in ids]
+    for i, found in close.items():
+        groups, at = np.unique(group[found], return_index=True)
+        visits[i] = ids[found[at[groups != group[i]]]]
+    return pd.DataFrame({"a": ids, "b": pd.Series(ids).groupby(group).transform("min"), "loose": loose, "visits": visits})
+
+
+def in_blocks(texts: DataFrame, key: str, task_docs: int, task_chars: int) -> DataFrame:
+    """How many ``blocks`` of a size for one task the texts of each ``key`` fill."""
+    blocks = F.greatest(F.ceil(F.count("*") / task_docs), F.ceil(F.sum(F.length("text")) / task_chars))
+    return texts.groupBy(key).agg(blocks.alias("blocks"))
+
+
+def paired_blocks(texts: DataFrame, turn: int, through_first: bool) -> DataFrame:
+    """Deal texts out to tasks ``(root, low, high)``, each with two of the group's ``blocks``.
+
+    All pairs of blocks meet, or only those with the first one, which copies each text about once.
+    """
+    own = F.pmod(F.xxhash64("doc_id", F.lit(turn)), F.col("blocks"))
+    texts = texts.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    texts = texts.filter("own != other" + (" and (own = 0 or other = 0)" if through_first else ""))
+    return texts.select("doc_id", "text", "root", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own")
+
+
+def visitors_links(texts: DataFrame, compared: DataFrame, confirm, task_docs: int, task_chars: int) -> DataFrame | None:
+    """Links between texts and the followers of representatives that they are close to, but not joined with yet."""
+    pieces = components(compared)
+    ids = compared.select("a").distinct().join(pieces, F.col("a") == F.col("node"), "left").select("a", F.coalesce("root", "a").alias("piece"))
+    visits = compared.select("a", F.explode("visits").alias("host")).distinct().join(ids, "a").withColumnRenamed("piece", "own")
+    hosts = ids.select(F.col("a").alias("host"), "piece")
+    visits = staged(visits.join(hosts, "host").filter("own != piece").select("a", "piece").distinct(), "near")
+    if visits.isEmpty():
+        return None
+    members = ids.join(visits.select("piece").distinct(), "piece", "left_semi")
+    sides = []
+    for side in (members, visits):
+        found = texts.join(side, F.col("doc_id") == F.col("a")).select("doc_id", "text", "piece")
+        sides.append((found, in_blocks(found, "piece", task_docs, task_chars)))
+    tasks = None
+    for visitor, ((found, own), (_, other)) in enumerate([sides, sides[::-1]]):
+        found = found.join(own, "piece").withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks"))).drop("blocks").join(other, "piece")
+        found = found.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+        low, high = ("other", "own") if visitor else ("own", "other")
+        found = found.select("doc_id", "text", "piece", F.col(low).alias("low"), F.col(high).alias("high"), F.lit(bool(visitor)).alias("asked"))
+        tasks = found if tasks is None else tasks.union(found)
+    return tasks.groupBy("piece", "low", "high").applyInPandas(confirm, "a long, b long")
+
+
+def confirmed_links(texts: DataFrame, bands: DataFrame, words: int, least_percent: int, task_docs: int, task_chars: int) -> DataFrame:
+    """``a`` and ``b``: links that lead from each text to all that it is connected with.
+
+    Texts that share a band are compared in one task if they fit.  In a larger group, one
+    block of representatives meets every other block.  Texts close to representatives of
+    another group then visit that group, and those linked with none are grouped anew.
+    If these are still more than half, all their blocks meet.
+    """
+
+    def confirm(group: pd.DataFrame) -> pd.DataFrame:
+        asked = group["asked"].to_numpy() if "asked" in group else None
+        return joined(group["doc_id"].to_numpy(), group["text"].tolist(), words, least_percent, asked)[["a", "b"]]
+
+    def confirm_through_first(group: pd.DataFrame) -> pd.DataFrame:
+        return joined(group["doc_id"].to_numpy(), group["text"].tolist(), words, least_percent, first=(group["own"] == 0).to_numpy())
+
+    links, turn, through_first = None, 0, True
+    while True:
+        shared = bands.groupBy("band").agg(F.min("class_id").alias("first"), F.max("class_id").alias("last")).filter("first != last")
+        near = components(bands.join(shared, "band").select(F.col("class_id").alias("a"), F.col("first").alias("b")))
+        members = near.union(near.select("root", "root").distinct())
+        found = texts.join(members, F.col("doc_id") == F.col("node")).select("doc_id", "text", "root")
+        large = staged(in_blocks(found, "root", task_docs, task_chars).filter("blocks > 1"), "near")
+        whole = found.join(large, "root", "left_anti").groupBy("root").applyInPandas(confirm, "a long, b long")
+        links = whole if links is None else links.union(whole)
+        if large.isEmpty():
+            return links
+        tasks = paired_blocks(found.join(large, "root"), turn, through_first).groupBy("root", "low", "high")
+        if not through_first:
+            return links.union(tasks.applyInPandas(confirm, "a long, b long"))
+        compared = staged(tasks.applyInPandas(confirm_through_first, "a long, b long, loose boolean, visits array<long>"), "near")
+        links = links.union(compared.select("a", "b"))
+        visited = visitors_links(texts, compared, confirm, task_docs, task_chars)
+        links = links if visited is None else links.union(visited)
+        loose = compared.filter("loose").select("a").distinct()
+        through_first = 2 * loose.count() < compared.select("a").distinct().count()
+        bands, turn = bands.join(loose, F.col("class_id") == F.col("a"), "left_semi"), turn + 1
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, least_percent: int = 80, task_docs: int = 1000, task_chars: int = 32_000_000) -> DataFrame:
@@ -174,28 +271,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, least_percent: int = 80, ta
     classes = sets.filter("n_shingles > 0 and doc_id is not null").groupBy(*print_)
     classes = staged(classes.agg(F.min("doc_id").alias("class_id"), F.min_by("bands", "doc_id").alias("bands")), "near")
 
-    bands = classes.select("class_id", F.explode("bands").alias("band"))
-    shared = bands.groupBy("band").agg(F.min("class_id").alias("first"), F.max("class_id").alias("last")).filter("first != last")
-    near = components(bands.join(shared, "band").select(F.col("class_id").alias("a"), F.col("first").alias("b")))
-    members = near.union(near.select("root", "root").distinct())
-
     # An id may also belong to a row without words, which is no candidate.
-    docs = docs.filter(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    found = docs.join(members, F.col("doc_id") == F.col("node")).select("doc_id", "text", "root")
-    # A group too large for one task is cut into blocks, and each task takes two of them.
-    sizes = docs.select("doc_id", F.length("text").alias("chars")).join(members, F.col("doc_id") == F.col("node")).groupBy("root")
-    blocks = F.greatest(F.ceil(F.count("*") / task_docs), F.ceil(F.sum("chars") / task_chars))
-    cut = sizes.agg(blocks.alias("blocks")).filter("blocks > 1").withColumnRenamed("root", "cut_root")
-    found = found.join(cut, F.col("root") == F.col("cut_root"), "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
-    found = found.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    # With several blocks, pairs of different ones cover each block's own documents too.
-    found = found.filter("blocks = 1 or own != other").withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
-
-    def confirm(group: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"a": group["doc_id"], "b": joined(group["doc_id"].to_numpy(), group["text"].tolist(), words, least_percent)})
-
-    links = components(found.select("doc_id", "text", "root", "low", "high").groupBy("root", "low", "high").applyInPandas(confirm, "a long, b long"))
+    texts = docs.filter(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    bands = classes.select("class_id", F.explode("bands").alias("band"))
+    links = components(confirmed_links(texts, bands, words, least_percent, task_docs, task_chars))
     own_class = classes.select(*print_, "class_id").join(links, F.col("class_id") == F.col("node"), "left")
     own_class = own_class.select(*print_, F.coalesce("root", "class_id").alias("component_id"))
     out = sets.select("doc_id", *print_).join(own_class, print_, "left")
