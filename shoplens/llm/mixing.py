@@ -1,9 +1,9 @@
 """Mix documents of several sources to target weights, in blocks of words.
 
 Each source's documents form one long stream of words, cut into blocks of a
-fixed length, which is less for small sources.  How many blocks of each source an
-output shard takes is a multinomial draw, scaled so that the source meets its
-target.  The shard's slots go through a pseudorandom permutation of the source's
+fixed length, which is less for small sources.  A source's target says how many
+slots of the mix it fills, and each slot draws its output shard, so what a shard
+takes of each source is a multinomial draw.  The shard's slots go through a pseudorandom permutation of the source's
 block numbers, each shard where the one before it ended, so every block is used
 once before any is used again.  Blocks then meet their documents by index.  All
 of it is built-in DataFrame operations.
@@ -27,8 +27,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 SPACED_WORD = r"[\x20\x09-\x0D]*" + WORD
 #: Prime above any source's number of blocks, so that multiplying by it permutes them.
 STEP = (1 << 61) - 1
-#: Bounds for how finely the draws over shards are made.
-MOST_SHARDS, MOST_DRAWS = 4096, 1_000_000
+#: Slots that one row stands for until a task counts them out.
+SLOTS_PER_ROW = 100_000
 #: Small sources have at least about this many blocks, so that their targets are met closely.
 LEAST_BLOCKS = 256
 ROWS_PER_BUCKET = 10_000
@@ -118,19 +118,14 @@ def mix(
 
 
 def deal_slots(targets: DataFrame, shard_slots: int, seed: int) -> DataFrame:
-    """Every source's slots over shards of about ``shard_slots`` (or more, if shards would be too many), each with its block."""
+    """Every source's slots over shards of about ``shard_slots``, each with its block."""
     all_slots = F.sum("slots").over(Window.partitionBy())
-    draws = F.least("slots", F.lit(MOST_DRAWS))
-    drawn = targets.select("source_no", "blocks", "slots", draws.alias("draws"), F.least(F.ceil(all_slots / shard_slots), F.lit(MOST_SHARDS)).alias("shards")).filter("slots > 0")
-    drawn = drawn.withColumn("draw", F.explode(F.sequence(F.lit(0).cast("long"), F.col("draws") - 1)))
-    drawn = drawn.withColumn("shard", F.pmod(F.xxhash64(F.lit(seed), "source_no", "draw"), "shards"))
-    counts = drawn.groupBy("source_no", "blocks", "slots", "draws", "shard").count()
-    # Each source's counts by shard, scaled to its slots; every shard goes on where the one before it ended.
-    counts = counts.withColumn("upto", F.sum("count").over(Window.partitionBy("source_no").orderBy("shard")))
-    counts = counts.withColumns({"start": F.expr("slots * (upto - count) div draws"), "end": F.expr("slots * upto div draws")})
-    runs = counts.filter("end > start").withColumn("first", F.explode(F.sequence("start", F.col("end") - 1, F.lit(100_000).cast("long"))))
-    runs = runs.repartition("source_no", "first")
-    each = runs.withColumn("nth", F.explode(F.sequence("first", F.least(F.col("first") + 100_000, "end") - 1)))
+    sources = targets.select("source_no", "blocks", F.lit(0).cast("long").alias("start"), F.col("slots").alias("end"), F.ceil(all_slots / shard_slots).alias("shards"))
+    drawn = _counted_out(sources, "draw").withColumn("shard", F.pmod(F.xxhash64(F.lit(seed), "source_no", "draw"), "shards"))
+    counts = drawn.groupBy("source_no", "blocks", "shard").count()
+    # Every shard goes on where the one before it ended.
+    counts = counts.withColumn("end", F.sum("count").over(Window.partitionBy("source_no").orderBy("shard")))
+    each = _counted_out(counts.withColumn("start", F.col("end") - F.col("count")), "nth")
     # Decimals, as the product can pass 64 bits.
     number = lambda value: value.cast("decimal(18,0)")
     turn = F.pmod(F.xxhash64(F.lit(seed), "source_no"), F.col("blocks"))  # each source starts elsewhere
@@ -138,6 +133,14 @@ def deal_slots(targets: DataFrame, shard_slots: int, seed: int) -> DataFrame:
     return each.select("shard", F.xxhash64(F.lit(seed), "source_no", "nth").alias("slot"), "source_no", ((block + turn) % F.col("blocks")).alias("block"))
 
 
+def _counted_out(ranges: DataFrame, name: str) -> DataFrame:
+    """A row for each number from ``start`` up to, but without, ``end``; long ranges are shared by many tasks."""
+    parts = ranges.filter("end > start").withColumn("_first", F.explode(F.sequence("start", F.col("end") - 1, F.lit(SLOTS_PER_ROW).cast("long"))))
+    # With a fixed number of partitions, the few rows aren't gathered in one task before they grow.
+    parts = parts.repartition(int(ranges.sparkSession.conf.get("spark.sql.shuffle.partitions")), "source_no", "_first")
+    return parts.withColumn(name, F.explode(F.sequence("_first", F.least(F.col("_first") + SLOTS_PER_ROW, "end") - 1))).drop("_first")
+
+
 def mixed_documents(docs: DataFrame, block_words: int = 128, **settings) -> DataFrame:
     """The mix as documents: one row for each time a document is used, with the columns of ``docs``.
 
