@@ -22,7 +22,7 @@ SORTED_BY = {"product_views": "customer_id", "shop_orders": "customer_id", "orde
 
 def _files(rows: DataFrame, runs: DataFrame) -> DataFrame:
     """``(event_date, rows, files)`` of the rows that ``runs`` wrote."""
-    held = rows.select("event_date", *runs.columns, F.input_file_name().alias("file")).join(runs, runs.columns, "left_semi")
+    held = rows.select("event_date", *runs.columns, F.input_file_name().alias("file")).join(F.broadcast(runs), runs.columns, "left_semi")
     files = held.groupBy("event_date", "file").agg(F.count("*").alias("rows"))
     return files.groupBy("event_date").agg(F.sum("rows").alias("rows"), F.count("*").alias("files"))
 
@@ -49,7 +49,8 @@ def compact(spark: SparkSession, target: str, rows_per_file: int = 5_000_000) ->
         loaded = stored_parts(spark, target, table)[0][0]
         pieces = F.least(F.ceil(F.col("rows") / rows_per_file), F.col("files"))
         days = _files(loaded, runs).select(F.col("event_date").alias("day"), pieces.alias("pieces"))
-        rows = loaded.join(runs, runs.columns, "left_semi").join(days, F.col("event_date").eqNullSafe(F.col("day")))
+        # Both have a row for each day at most, so they go to the rows.
+        rows = loaded.join(F.broadcast(runs), runs.columns, "left_semi").join(F.broadcast(days), F.col("event_date").eqNullSafe(F.col("day")))
         # All rows of a piece meet in one task, so a day gets no more files than pieces.
         rows = rows.withColumn("piece", F.pmod(F.xxhash64("id"), "pieces")).repartition("event_date", "piece")
         columns = [column.split()[0] for column in SCHEMAS[table].split(", ")]

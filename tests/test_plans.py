@@ -6,7 +6,8 @@ import io
 import os
 import re
 
-from shoplens.plans import metrics
+from shoplens.plans import loading, metrics
+from shoplens.sources.store import Store
 
 
 def _plan(df) -> str:
@@ -47,3 +48,10 @@ def test_order_lines_shuffle_each_side_once_without_broadcast(spark, data_dir):
     # items by order id, orders by id, then lines and products by product id
     assert len(re.findall(r"Exchange \(", physical)) == 4
     assert "SortMergeJoin Inner" in physical
+
+
+def test_validating_batches_shuffles_no_whole_rows(spark, data_dir, scratch):
+    store = Store.read(spark, os.path.join(data_dir, "sf0.01"))
+    for table in ("product_views", "order_items"):
+        physical = _plan(loading.flag_violations(store, table, scratch)).split("\n\n(1)")[0]
+        assert not re.findall(r"[^t]Exchange \(", physical)
