@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.hashing import uniform
+from shoplens.operators.spreading import spread
 
 __all__ = ["assign_weighted", "sample_exact", "sample_fraction", "sample_per_group", "share", "uniform"]
 
@@ -73,26 +74,27 @@ def sample_exact(
 
 def sample_per_group(
     df: DataFrame, group: list[str], key: Column, tiebreak: str, k: int, seed: int = 42,
-    purpose: str = "per_group", salts: int = 16,
+    purpose: str = "per_group", salts: int = 16, rows: int = 0,
 ) -> DataFrame:
     """At most ``k`` rows per group, those with the smallest ``(u, tiebreak)``; adds ``pick``.
 
     A group may hold a large share of all rows (one very active customer), so
     the top ``k`` are first taken within ``salts`` hash slices of each group,
     spreading a hot group over many tasks, and only those ``salts * k``
-    candidates per group are ranked again.
+    candidates per group are ranked again.  ``rows`` says how many rows ``df`` has
+    at most, so that tasks sort no more of them when there are more.
     """
     with_u = df.withColumn("u", uniform(seed, purpose, key))
     salt = F.pmod(F.xxhash64(F.col(tiebreak)), F.lit(salts))
     first = Window.partitionBy(*group, "_salt").orderBy("u", tiebreak)
     candidates = (
-        with_u.withColumn("_salt", salt)
+        spread(with_u.withColumn("_salt", salt), rows, *group, "_salt")
         .withColumn("_r", F.row_number().over(first))
         .where(F.col("_r") <= k)
         .drop("_r", "_salt")
     )
     final = Window.partitionBy(*group).orderBy("u", tiebreak)
-    return candidates.withColumn("pick", F.row_number().over(final)).where(F.col("pick") <= k)
+    return spread(candidates, rows, *group).withColumn("pick", F.row_number().over(final)).where(F.col("pick") <= k)
 
 
 def share(total: int, fraction: float) -> int:

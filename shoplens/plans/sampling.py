@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import metrics as m
 from shoplens.operators import sampling as s
+from shoplens.operators.spreading import spread
 from shoplens.sources.store import Store
 
 # Default labels and weights: the shares of the shop's five customer cities.
@@ -29,10 +30,11 @@ def sample_customers_exact(spark: SparkSession, source: str, n: int | None = Non
 
 def sample_views_per_customer(spark: SparkSession, source: str, k: int = 3, seed: int = 42) -> DataFrame:
     """At most ``k`` views per customer and day, chosen repeatably at random."""
-    views = m.view_events(Store.read(spark, source)).dropDuplicates(["id"]).select(
-        F.col("id").alias("view_id"), "customer_id", F.col("date").alias("view_date")
-    )
-    picked = s.sample_per_group(views, ["customer_id", "view_date"], F.col("view_id"), "view_id", k, seed)
+    store = Store.read(spark, source)
+    rows = store["product_views"].count()
+    views = m.view_events(store).select(F.col("id").alias("view_id"), "customer_id", F.col("date").alias("view_date"))
+    views = spread(views, rows, "view_id").dropDuplicates(["view_id"])
+    picked = s.sample_per_group(views, ["customer_id", "view_date"], F.col("view_id"), "view_id", k, seed, rows=rows)
     return picked.select("view_id", "customer_id", "view_date", F.col("pick").cast("int"))
 
 
