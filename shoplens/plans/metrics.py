@@ -67,18 +67,8 @@ def city_stats(spark: SparkSession, source: str, periods=None) -> DataFrame:
 
 def late_row_restatements(spark: SparkSession, source: str) -> DataFrame:
     """Days whose KPIs changed after late rows arrived: first-known against final values."""
-    store = Store.read(spark, source)
     # A day without any row is the same in both, so only days with rows are compared.
-    final = m.daily_facts(store)
-    first = m.kpis_for_days(final, m.daily_facts(store, grace=0))
+    facts = m.first_and_final_facts(Store.read(spark, source))
     cols = ("dau", "views", "orders", "revenue")
-    joined = first.select("date", *[F.col(c).alias(f"{c}_first") for c in cols]).join(
-        final.select("date", *[F.col(c).alias(f"{c}_final") for c in cols]), "date"
-    )
-    changed = None
-    for c in cols:
-        diff = F.col(f"{c}_first") != F.col(f"{c}_final")
-        changed = diff if changed is None else changed | diff
-    return joined.where(changed).select(
-        "date", *[F.col(f"{c}_{k}") for c in cols for k in ("first", "final")]
-    )
+    changed = " or ".join(f"{c}_first != {c}_final" for c in cols)
+    return facts.where(changed).select("date", *[f"{c}_{k}" for c in cols for k in ("first", "final")])

@@ -6,7 +6,8 @@ import io
 import os
 import re
 
-from shoplens.plans import loading, metrics
+from shoplens.operators import spreading
+from shoplens.plans import loading, metrics, sampling
 from shoplens.sources.store import Store
 
 
@@ -55,3 +56,13 @@ def test_validating_batches_shuffles_no_whole_rows(spark, data_dir, scratch):
     for table in ("product_views", "order_items"):
         physical = _plan(loading.flag_violations(store, table, scratch)).split("\n\n(1)")[0]
         assert not re.findall(r"[^t]Exchange \(", physical)
+
+
+def test_tasks_get_no_more_views_when_there_are_more(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 1000)
+    folder = os.path.join(data_dir, "sf0.01")
+    least = Store.read(spark, folder)["product_views"].count() // 1000
+    for job, key in ((metrics.late_row_restatements, "customer_id"), (sampling.sample_views_per_customer, "")):
+        shuffles = re.findall(r"hashpartitioning\((.*), (\d+)\)", _plan(job(spark, folder)))
+        sizes = [int(count) for keys, count in shuffles if key in keys]
+        assert sizes and min(sizes) >= least > 8
