@@ -18,6 +18,8 @@ A row without an id is linked with nothing and has no component.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -123,15 +125,36 @@ def measured(docs: DataFrame, words: int) -> DataFrame:
     return add_from_texts(docs, prepare, {"n_shingles": "long", "f1": "long", "f2": "long", "bands": "array<long>"})
 
 
-def components(edges: DataFrame) -> DataFrame:
+def smallest_connected(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All nodes of the edges ``a``-``b``, and for each the smallest node it is connected with."""
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    root, ends = np.arange(len(nodes)), ends.reshape(2, -1)
+    while True:
+        low, high = np.sort(root[ends], axis=0)
+        if (low == high).all():
+            return nodes, nodes[root]
+        np.minimum.at(root, high, low)
+        while (root[root] != root).any():
+            root = root[root]
+
+
+def components(edges: DataFrame, task_edges: int = 1_000_000) -> DataFrame:
     """``node`` and ``root``, the smallest node it is connected with, for edges ``a``-``b`` of different nodes.
 
     Nodes are linked to smaller and smaller neighbours, on either side by turns, until only stars are left.
+    As soon as no more than ``task_edges`` edges remain, one task finishes them without further shuffles.
     """
-    edges = staged(edges.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "components")
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ends = [(batch.column("a").to_numpy(), batch.column("b").to_numpy()) for batch in batches]
+        if ends:
+            node, root = smallest_connected(*map(np.concatenate, zip(*ends, strict=True)))
+            yield pa.RecordBatch.from_arrays([pa.array(node[node != root]), pa.array(root[node != root])], ["node", "root"])
+
+    edges = staged(edges.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), "components")
     state = lambda e: e.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
     before = state(edges)
-    while before[0]:
+    while before[0] > task_edges:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
         larger = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
@@ -140,9 +163,9 @@ def components(edges: DataFrame) -> DataFrame:
         edges = staged(smaller.select("e.*").filter("a != b").distinct(), "components")
         after = state(edges)
         if after == before:
-            break
+            return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
         before = after
-    return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
+    return staged(edges.coalesce(1).mapInArrow(finish, "node long, root long"), "components")
 
 
 def joined(ids: np.ndarray, texts: list[str], words: int, least_percent: int, asked: np.ndarray | None = None, first: np.ndarray | None = None) -> pd.DataFrame:
@@ -177,7 +200,7 @@ def joined(ids: np.ndarray, texts: list[str], words: int, least_percent: int, as
     for i, found in close.items():
         groups, at = np.unique(group[found], return_index=True)
         visits[i] = ids[found[at[groups != group[i]]]]
-    return pd.DataFrame({"a": ids, "b": pd.Series(ids).groupby(group).transform("min"), "loose": loose, "visits": visits})
+    return pd.DataFrame({"a": ids, "b": pd.Series(ids).groupby(group).transform("min"), "first": False if first is None else first, "loose": loose, "visits": visits})
 
 
 def in_blocks(texts: DataFrame, key: str, task_docs: int, task_chars: int) -> DataFrame:
@@ -198,15 +221,20 @@ def paired_blocks(texts: DataFrame, turn: int, through_first: bool) -> DataFrame
 
 
 def visitors_links(texts: DataFrame, compared: DataFrame, confirm, task_docs: int, task_chars: int) -> DataFrame | None:
-    """Links between texts and the followers of representatives that they are close to, but not joined with yet."""
+    """Links between texts and the followers of representatives that they are close to, but not joined with yet.
+
+    All texts have met all representatives before, so only followers are visited.
+    """
     pieces = components(compared)
-    ids = compared.select("a").distinct().join(pieces, F.col("a") == F.col("node"), "left").select("a", F.coalesce("root", "a").alias("piece"))
-    visits = compared.select("a", F.explode("visits").alias("host")).distinct().join(ids, "a").withColumnRenamed("piece", "own")
-    hosts = ids.select(F.col("a").alias("host"), "piece")
+    ids = compared.select("a", "first").distinct().join(pieces, F.col("a") == F.col("node"), "left")
+    ids = staged(ids.select("a", "first", F.coalesce("root", "a").alias("piece")), "near")
+    followers = ids.filter("not first").select("a", "piece")
+    visits = compared.select("a", F.explode("visits").alias("host")).distinct().join(followers, "a").withColumnRenamed("piece", "own")
+    hosts = ids.select(F.col("a").alias("host"), "piece").join(followers.select("piece").distinct(), "piece", "left_semi")
     visits = staged(visits.join(hosts, "host").filter("own != piece").select("a", "piece").distinct(), "near")
     if visits.isEmpty():
         return None
-    members = ids.join(visits.select("piece").distinct(), "piece", "left_semi")
+    members = followers.join(visits.select("piece").distinct(), "piece", "left_semi")
     sides = []
     for side in (members, visits):
         found = texts.join(side, F.col("doc_id") == F.col("a")).select("doc_id", "text", "piece")
@@ -224,7 +252,7 @@ def visitors_links(texts: DataFrame, compared: DataFrame, confirm, task_docs: in
 def confirmed_links(texts: DataFrame, bands: DataFrame, words: int, least_percent: int, task_docs: int, task_chars: int) -> DataFrame:
     """``a`` and ``b``: links that lead from each text to all that it is connected with.
 
-    Texts that share a band are compared in one task if they fit.  In a larger group, one
+    Texts that share a band are compared in one task if they fill two blocks at most.  In a larger group, one
     block of representatives meets every other block.  Texts close to representatives of
     another group then visit that group, and those linked with none are grouped anew.
     If these are still more than half, all their blocks meet.
@@ -243,7 +271,7 @@ def confirmed_links(texts: DataFrame, bands: DataFrame, words: int, least_percen
         near = components(bands.join(shared, "band").select(F.col("class_id").alias("a"), F.col("first").alias("b")))
         members = near.union(near.select("root", "root").distinct())
         found = texts.join(members, F.col("doc_id") == F.col("node")).select("doc_id", "text", "root")
-        large = staged(in_blocks(found, "root", task_docs, task_chars).filter("blocks > 1"), "near")
+        large = staged(in_blocks(found, "root", task_docs, task_chars).filter("blocks > 2"), "near")
         whole = found.join(large, "root", "left_anti").groupBy("root").applyInPandas(confirm, "a long, b long")
         links = whole if links is None else links.union(whole)
         if large.isEmpty():
@@ -251,7 +279,7 @@ def confirmed_links(texts: DataFrame, bands: DataFrame, words: int, least_percen
         tasks = paired_blocks(found.join(large, "root"), turn, through_first).groupBy("root", "low", "high")
         if not through_first:
             return links.union(tasks.applyInPandas(confirm, "a long, b long"))
-        compared = staged(tasks.applyInPandas(confirm_through_first, "a long, b long, loose boolean, visits array<long>"), "near")
+        compared = staged(tasks.applyInPandas(confirm_through_first, "a long, b long, first boolean, loose boolean, visits array<long>"), "near")
         links = links.union(compared.select("a", "b"))
         visited = visitors_links(texts, compared, confirm, task_docs, task_chars)
         links = links if visited is None else links.union(visited)
