@@ -10,6 +10,8 @@ from __future__ import annotations
 import os
 import struct
 from functools import lru_cache
+from itertools import islice
+from string import punctuation
 from unicodedata import normalize
 
 from tokenizers import Tokenizer
@@ -39,7 +41,10 @@ def pack_ids(ids: list[int]) -> bytes:
 
 
 class WordIds(dict):
-    """Word -> its packed ids, filled on demand and emptied when it holds ``limit`` words."""
+    """Word -> its packed ids, filled on demand.
+
+    When it holds ``limit`` words, only the quarter that came first stays: common words come early.
+    """
 
     def __init__(self, path: str, limit: int = 400_000):
         super().__init__()
@@ -47,17 +52,16 @@ class WordIds(dict):
         self.model = self.tokenizer.model
         self.limit = limit
         self.letters = byte_letters()
-        self.marks = {m: self.whole(m) for m in ".,"}
 
     def whole(self, text: str) -> bytes:
         return pack_ids(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def __missing__(self, word: str) -> bytes:
-        stem = word[:-1] if word[-1] in self.marks else word
+        stem = word.rstrip(punctuation)
         if not stem.isalpha() or "Σ" in word or "İ" in word:  # the two letters that Python lowers in its own way
             ids = self.whole(word)
-        elif stem is not word:  # a run of letters and one mark are tokenized apart
-            ids = self[stem] + self.marks[word[-1]]
+        elif len(stem) < len(word):  # a run of letters and the marks behind it are tokenized apart
+            ids = self[stem] + self[word[len(stem) :]]
         elif word.isascii():
             ids = pack_ids([t.id for t in self.model.tokenize(word.lower())])
         else:
@@ -65,7 +69,9 @@ class WordIds(dict):
             ids = pack_ids([t.id for t in self.model.tokenize(spelled)])
         if len(word) <= 64:
             if len(self) >= self.limit:
+                common = dict(islice(self.items(), self.limit // 4))
                 self.clear()
+                self.update(common)
             self[word] = ids
         return ids
 
