@@ -46,7 +46,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of all documents with their places in sequences of 2,048 tokens."""
-    return packing.pack(packing.token_pieces(docs, tokenizer_file(), END_OF_TEXT))
+    return packing.pack(packing.token_pieces(docs, tokenizer_file(), END_OF_TEXT, numbered=True))
 
 
 STAGES = [

@@ -25,11 +25,16 @@ from pyspark.sql import functions as F
 from shoplens.llm.staging import staged
 from shoplens.llm.tokens import pack_ids, word_ids
 
+#: Where a piece lies among those of its length: the task that cut it, and how many that task cut before.
+NUMBERS = ("_part", "_nth")
 
-def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int = 2048) -> DataFrame:
+
+def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int = 2048, numbered: bool = False) -> DataFrame:
     """Texts as token ids with ``end_id`` behind, cut every ``size`` ids.
 
     One row for each piece: ``doc_id``, ``start``, ``length``, ``doc_tokens`` and ``ids`` (packed 32-bit).
+    With ``numbered``, pieces are also numbered for ``pack``, which then needs no Python process of its own
+    beside the one that encodes.  Such pieces must reach it as they are, none left out or repeated.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -45,7 +50,21 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int = 2048)
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)], ["doc_id", "start", "length", "doc_tokens", "ids"])
 
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return docs.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
+    fields = "doc_id long, start long, length long, doc_tokens long, ids binary"
+    if numbered:
+        return docs.mapInArrow(lambda batches: _number(cut(batches), size), f"{fields}, _part long, _nth long")
+    return docs.mapInArrow(cut, fields)
+
+
+def _number(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """A task's pieces with ``NUMBERS``."""
+    part, seen = TaskContext.get().partitionId(), np.zeros(size + 1, "int64")
+    for batch in batches:
+        length = pd.Series(batch.column("length").to_numpy())
+        nth = length.groupby(length).cumcount().to_numpy() + seen[length]
+        seen += np.bincount(length, minlength=size + 1)
+        more = [pa.array(np.full(len(length), part, "int64")), pa.array(nth)]
+        yield pa.RecordBatch.from_arrays([*batch.columns, *more], [*batch.schema.names, *NUMBERS])
 
 
 def packing_patterns(histogram: dict[int, int], size: int) -> list[tuple[int, tuple[int, ...]]]:
@@ -91,20 +110,11 @@ def pack(pieces: DataFrame, size: int = 2048) -> DataFrame:
 
     All other columns are kept, so token ids can travel with their pieces or stay behind.
     """
-    columns = pieces.columns
-    places = ["_part", "_nth", "_before", "_rank", "_place"]
-
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, seen = TaskContext.get().partitionId(), np.zeros(size + 1, "int64")
-        for batch in batches:
-            length = pd.Series(batch.column("length").to_numpy())
-            nth = length.groupby(length).cumcount().to_numpy() + seen[length]
-            seen += np.bincount(length, minlength=size + 1)
-            more = [pa.array(np.full(len(length), part, "int64")), pa.array(nth)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *more], [*batch.schema.names, *places[:2]])
-
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    numbered = staged(pieces.mapInArrow(number, f"{fields}, _part long, _nth long"), "packing")
+    columns = [c for c in pieces.columns if c not in NUMBERS]
+    if len(columns) == len(pieces.columns):
+        fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
+        pieces = pieces.mapInArrow(lambda batches: _number(batches, size), f"{fields}, _part long, _nth long")
+    numbered = staged(pieces, "packing")
     counts = numbered.groupBy("_part", "length").count()
     before = Window.partitionBy("length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     counts = staged(counts.select("_part", "length", "count", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before")), "packing")

@@ -42,7 +42,7 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
-    pieces = packing.token_pieces(table(spark, folder, "documents"), tokenizer_file(), end_id=1)
+    pieces = packing.token_pieces(table(spark, folder, "documents"), tokenizer_file(), end_id=1, numbered=True)
     pieces = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return packing.pack(pieces).select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
